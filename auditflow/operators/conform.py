@@ -203,7 +203,7 @@ def classify_by_destination(decoded: DataFrame, schemas: dict, destination: str
 def typed_row(payload: Column, schema: TableSchema) -> Column:
     """The record as a typed nested row of ``schema``. Exact for accepted
     records; do not apply it to others."""
-    return F.variant_get(payload, "$", schema.struct_type().simpleString())
+    return F.variant_get(payload, "$", schema.ddl())
 
 
 def leaf_fill(row: Column, schema: TableSchema, f: Field) -> Column:

@@ -106,3 +106,17 @@ def label_rows(df: DataFrame, labels: Column, keep: list) -> DataFrame:
     ``label_value`` (strings as-is, null as null, other values as JSON)."""
     exploded = df.select(*keep, F.explode(labels).alias("label_key", "_v"))
     return exploded.select(*keep, "label_key", V.text_value(F.col("_v")).alias("label_value"))
+
+
+def replace_labels(payload: Column, labels: Column) -> Column:
+    """The whole record with ``resource.labels`` replaced by ``labels``
+    (``map<string,variant>``); every other member is kept by value.
+
+    Each level is opened as a member map, one key overlaid, and closed
+    again with ``to_variant_object``; nothing is re-parsed from text.
+    """
+    top = V.as_map(payload)
+    resource = V.as_map(F.try_element_at(top, F.lit("resource")))
+    new_resource = F.to_variant_object(
+        overlay(or_empty(resource), F.create_map(F.lit("labels"), F.to_variant_object(labels))))
+    return F.to_variant_object(overlay(top, F.create_map(F.lit("resource"), new_resource)))

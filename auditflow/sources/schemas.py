@@ -119,6 +119,10 @@ class TableSchema:
     def struct_type(self) -> T.StructType:
         return T.StructType([T.StructField(f.name, f.spark_type()) for f in self.fields])
 
+    def ddl(self) -> str:
+        """The row type as SQL type text, every field name backquoted."""
+        return ddl(self.struct_type())
+
     def find(self, parts) -> Field | None:
         parts = tuple(parts)
         for f in self.flat():
@@ -130,6 +134,18 @@ class TableSchema:
         return len(self.flat())
 
 
+def ddl(dtype: T.DataType) -> str:
+    """SQL type text of ``dtype`` with backquoted field names, so names
+    holding dots, slashes or ``@`` survive."""
+    if isinstance(dtype, T.StructType):
+        inner = ",".join("`" + f.name.replace("`", "``") + "`:" + ddl(f.dataType)
+                         for f in dtype.fields)
+        return f"struct<{inner}>"
+    if isinstance(dtype, T.ArrayType):
+        return f"array<{ddl(dtype.elementType)}>"
+    return dtype.simpleString()
+
+
 def read_schema_fields(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMA_FIELDS).parquet(path)
 
