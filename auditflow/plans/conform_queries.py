@@ -180,3 +180,20 @@ def failed_insert_summary(spark: SparkSession, folder: str) -> DataFrame:
                  F.min("failed_at").alias("first_failed"),
                  F.max("failed_at").alias("last_failed")))
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+FAILED_INSERT_SUMMARY_SQL = """
+WITH r AS (
+  SELECT failure_id, destination, failed_at,
+         unnest(CASE WHEN errors IS NULL OR len(errors) = 0 THEN ['no_errors']
+                     ELSE list_distinct(list_transform(errors, lambda e: coalesce(e.reason, 'unknown')))
+                END) AS reason
+  FROM failed_inserts
+)
+SELECT destination, reason, count(DISTINCT failure_id) AS failures,
+       min(failed_at) AS first_failed, max(failed_at) AS last_failed
+FROM r
+GROUP BY destination, reason
+"""

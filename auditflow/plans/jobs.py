@@ -39,12 +39,16 @@ def distinct_envelopes(messages: DataFrame) -> DataFrame:
 
 def enrich(messages: DataFrame, listing: DataFrame | None = None,
            dimension: DataFrame | None = None, static: dict | None = None,
-           broadcast_limit: int | None = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+           broadcast_limit: int | None = DEFAULT_BROADCAST_LIMIT,
+           distinct: bool = True) -> DataFrame:
     """Decode, look up and merge labels: one row per distinct message with
     ``reason`` (``enriched`` or why not) and, for enriched ones, the whole
-    record with its new labels in ``payload``."""
+    record with its new labels in ``payload``. ``distinct=False`` skips the
+    de-duplication for input that is already distinct (a de-duplicated
+    stream)."""
     static = STATIC_LABELS if static is None else static
-    recs = extract_labels(decode_bodies(distinct_envelopes(messages)))
+    base = distinct_envelopes(messages) if distinct else messages
+    recs = extract_labels(decode_bodies(base))
     looked = lookup_projects(recs, listing, broadcast_limit=broadcast_limit, dimension=dimension)
     found = F.col("lookup_status") == FOUND
     labels = enriched_labels(F.col("record_labels"), F.col("project_labels"), static)
@@ -142,7 +146,7 @@ def recover_quarantine(spark: SparkSession, table_folder: str, quarantine_folder
     write_batch(table_rows(loaded, RECOVERED), table_folder, batch_id)
     write_batch(loaded.select("message_id"), released_folder(quarantine_folder), batch_id)
     report = outcomes.agg(
-        F.lit(batch_id).alias("batch_id"), F.count("*").alias("received"),
+        F.count("*").alias("received"),
         F.count_if(F.col("outcome") == RECOVERED).alias("loaded"),
         F.count_if(F.col("outcome") != RECOVERED).alias("quarantined"),
         F.lit(len(rec.evolution.added)).alias("added_fields"))

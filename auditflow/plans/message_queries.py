@@ -144,3 +144,39 @@ def dedupe_entries(spark: SparkSession, folder: str) -> DataFrame:
 __all__ = ["message_envelope", "decode_messages_status", "decode_status_counts", "keep_attribute",
            "attribute_inventory", "extract_labels_key", "record_labels", "duplicate_deliveries",
            "duplicate_insert_ids", "dedupe_entries"]
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+MESSAGE_ENVELOPE_SQL = """
+SELECT message_id,
+       any_value(publish_time) AS publish_time,
+       any_value(ordering_key) AS ordering_key,
+       CAST(any_value(cardinality(attributes)) AS INTEGER) AS n_attributes,
+       CAST(any_value(octet_length(data)) AS INTEGER) AS body_bytes
+FROM pubsub_messages
+GROUP BY message_id
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT message_id, count(*) AS deliveries, min(publish_time) AS publish_time
+FROM pubsub_messages
+GROUP BY message_id
+HAVING count(*) > 1
+"""
+
+ATTRIBUTE_INVENTORY_SQL = """
+WITH m AS (
+  SELECT message_id, any_value(attributes) AS attributes
+  FROM pubsub_messages GROUP BY message_id
+), e AS (
+  SELECT message_id, unnest(map_keys(attributes)) AS k, unnest(map_values(attributes)) AS v
+  FROM m WHERE attributes IS NOT NULL
+)
+SELECT k AS attribute_key,
+       count(DISTINCT message_id) AS messages,
+       count(DISTINCT v) AS distinct_values,
+       CAST(max(length(v)) AS INTEGER) AS max_value_chars
+FROM e
+GROUP BY k
+"""

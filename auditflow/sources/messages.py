@@ -21,14 +21,17 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(path)
 
 
-def read_message_stream(spark: SparkSession, path: str,
+def read_message_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Messages as an unbounded stream of Parquet files under ``path``.
+    """Messages as an unbounded stream of Parquet files arriving in
+    ``folder`` (only names matching ``file_glob`` when given).
 
     Any broker source can replace this one as long as it is projected to
     ``ENVELOPE``.
     """
     reader = spark.readStream.schema(ENVELOPE)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
