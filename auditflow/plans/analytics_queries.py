@@ -20,12 +20,12 @@ from auditflow.plans import tables
 def entries(spark: SparkSession, folder: str, **extra) -> DataFrame:
     """Distinct decoded objects with ``project_id``, ``day`` and the given
     extra columns (computed before the de-duplicating shuffle)."""
-    msgs = decode_bodies(tables.messages(spark, folder)).filter(F.col("status") == V.OK)
-    cols = [F.col("message_id"), F.col("publish_time"),
+    msgs = decode_bodies(tables.messages(spark, folder))
+    cols = [F.col("message_id"), F.col("publish_time"), F.col("status"),
             lookup_key(F.col("payload")).alias("project_id"),
             utc_day(F.col("publish_time")).alias("day")]
     cols += [expr(F.col("payload")).alias(name) for name, expr in extra.items()]
-    return msgs.select(*cols).dropDuplicates(["message_id"])
+    return tables.distinct_then_keep(msgs.select(*cols), F.col("status") == V.OK).drop("status")
 
 
 def _principal(payload):

@@ -35,9 +35,9 @@ def accepted_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted messages as typed rows of the declared table (``row``)."""
     schema = tables.entries_schema(spark, folder)
     msgs = classify(decode_bodies(tables.messages(spark, folder)), schema)
-    return (msgs.filter(F.col("reason") == ACCEPTED)
-            .select("message_id", "publish_time", typed_row(F.col("payload"), schema).alias("row"))
-            .dropDuplicates(["message_id"]))
+    kept = tables.distinct_then_keep(msgs.select("message_id", "publish_time", "reason", "payload"),
+                                     F.col("reason") == ACCEPTED)
+    return kept.select("message_id", "publish_time", typed_row(F.col("payload"), schema).alias("row"))
 
 
 # Flat output names of the declared scalars, in the order of the typed table.

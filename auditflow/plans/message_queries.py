@@ -52,17 +52,17 @@ def keep_attribute(spark: SparkSession, folder: str, attribute: str = "origin",
                    target_field: str | None = None) -> DataFrame:
     """Decode with the attribute copy switched on and report its effect."""
     target = target_field or f"attribute_{attribute}"
-    msgs = decode_bodies(tables.messages(spark, folder)).filter(F.col("status") == V.OK)
+    msgs = decode_bodies(tables.messages(spark, folder))
     staged = msgs.select(
-        "message_id", "attributes",
+        "message_id", "attributes", "status",
         V.member(F.col("payload"), target).isNotNull().alias("had_field"),
         copy_attribute(F.col("payload"), F.col("attributes"), attribute, target).alias("copied"))
-    return (staged.select(
-        "message_id",
+    out = staged.select(
+        "message_id", "status",
         F.try_element_at("attributes", F.lit(attribute)).alias("attribute_value"),
         "had_field",
         F.size(F.map_keys(V.as_map(F.col("copied")))).cast("int").alias("n_fields"))
-        .dropDuplicates(["message_id"]))
+    return tables.distinct_then_keep(out, F.col("status") == V.OK).drop("status")
 
 
 def attribute_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,12 +78,11 @@ def attribute_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_labels_key(spark: SparkSession, folder: str) -> DataFrame:
     """Lookup key and record label count per distinct decoded object."""
-    recs = extract_labels(decode_bodies(tables.messages(spark, folder))
-                          .filter(F.col("status") == V.OK))
-    return (recs.select("message_id", "project_id", "key_status",
-                        F.size("record_labels").alias("n_labels"))
-            .withColumn("n_labels", F.when(F.col("n_labels") >= 0, F.col("n_labels")).cast("int"))
-            .dropDuplicates(["message_id"]))
+    recs = extract_labels(decode_bodies(tables.messages(spark, folder)))
+    out = (recs.select("message_id", "status", "project_id", "key_status",
+                       F.size("record_labels").alias("n_labels"))
+           .withColumn("n_labels", F.when(F.col("n_labels") >= 0, F.col("n_labels")).cast("int")))
+    return tables.distinct_then_keep(out, F.col("status") == V.OK).drop("status")
 
 
 def record_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,12 +100,12 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _insert_id_messages(spark: SparkSession, folder: str) -> DataFrame:
-    msgs = decode_bodies(tables.messages(spark, folder)).filter(F.col("status") == V.OK)
-    return (msgs.select("message_id", "publish_time",
-                        top_level_insert_id(F.col("payload")).alias("insert_id"),
-                        F.octet_length("data").alias("body_len"),
-                        F.sha2("data", 256).alias("body_sha"))
-            .dropDuplicates(["message_id"]))
+    msgs = decode_bodies(tables.messages(spark, folder))
+    out = msgs.select("message_id", "publish_time", "status",
+                      top_level_insert_id(F.col("payload")).alias("insert_id"),
+                      F.octet_length("data").alias("body_len"),
+                      F.sha2("data", 256).alias("body_sha"))
+    return tables.distinct_then_keep(out, F.col("status") == V.OK).drop("status")
 
 
 def duplicate_insert_ids(spark: SparkSession, folder: str) -> DataFrame:

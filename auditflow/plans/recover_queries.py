@@ -28,10 +28,11 @@ def reject_rows(spark: SparkSession, folder: str) -> DataFrame:
     them."""
     shared_dir(spark)
     schema = tables.entries_schema(spark, folder)
-    msgs = classify(decode_bodies(jobs.distinct_envelopes(tables.messages(spark, folder))), schema)
-    return (recoverable(msgs)
-            .select("message_id", "publish_time", "data", "status", "payload", "reason", "findings")
-            .checkpoint())
+    msgs = classify(decode_bodies(tables.messages(spark, folder)), schema)
+    rows = msgs.select("message_id", "publish_time", "data", "status", "payload", "reason",
+                       "findings")
+    kept = tables.distinct_then_keep(rows, F.col("reason").isin("unknown_field", "type_mismatch"))
+    return kept.checkpoint()
 
 
 def _inferred(spark: SparkSession, folder: str):
@@ -94,8 +95,10 @@ def failed_insert_schema(spark: SparkSession, folder: str) -> DataFrame:
     JSON object)."""
     shared_dir(spark)
     rows = decode_bodies(tables.failed_inserts(spark, folder), body="row_json", text=True)
-    objs = rows.filter(F.col("status") == V.OK).select("failure_id", "destination", "payload")
-    stats = shape_summary(objs.checkpoint(), "failure_id", by=("destination",))
+    # Materialised before filtering, so the filter cannot re-run the decode.
+    decoded = rows.select("failure_id", "destination", "status", "payload").checkpoint()
+    objs = decoded.filter(F.col("status") == V.OK)
+    stats = shape_summary(objs, "failure_id", by=("destination",))
     out = []
     for dest in sorted({r.destination for r in stats}):
         inferred = infer_paths([r for r in stats if r.destination == dest])
@@ -177,8 +180,10 @@ def recover_rejected(spark: SparkSession, folder: str) -> DataFrame:
     messages: one row per distinct message with where it ends and why."""
     rec = _windowed(spark, folder)
     declared = tables.entries_schema(spark, folder)
-    msgs = classify(decode_bodies(jobs.distinct_envelopes(tables.messages(spark, folder))), declared)
-    settled = msgs.filter(~F.col("reason").isin("unknown_field", "type_mismatch")).select(
+    msgs = classify(decode_bodies(tables.messages(spark, folder)), declared).select(
+        "message_id", "reason")
+    settled = tables.distinct_then_keep(
+        msgs, ~F.col("reason").isin("unknown_field", "type_mismatch")).select(
         "message_id",
         F.when(F.col("reason") == ACCEPTED, "table").otherwise("quarantine").alias("destination"),
         "reason")

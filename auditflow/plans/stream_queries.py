@@ -107,9 +107,10 @@ def dedupe_entries_stream(spark: SparkSession, folder: str) -> DataFrame:
                                      f"{base}/checkpoint")
     q.awaitTermination()
     kept = spark.read.parquet(f"{base}/kept")
-    msgs = decode_bodies(tables.messages(spark, folder)).filter(F.col("status") == V.OK)
-    copies = (msgs.select("message_id", top_level_insert_id(F.col("payload")).alias("insert_id"))
-              .filter(F.col("insert_id").isNotNull()).dropDuplicates(["message_id"])
+    msgs = decode_bodies(tables.messages(spark, folder))
+    ids = msgs.select("message_id", "status",
+                      top_level_insert_id(F.col("payload")).alias("insert_id"))
+    copies = (tables.distinct_then_keep(ids, (F.col("status") == V.OK) & F.col("insert_id").isNotNull())
               .groupBy("insert_id").agg(F.count("*").alias("copies")))
     return kept.join(copies, "insert_id").select(
         "insert_id", "copies", F.col("message_id").alias("kept_message_id"),

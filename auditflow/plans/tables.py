@@ -56,10 +56,20 @@ def decoded(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
     return decode_bodies(messages(spark, folder)).select(*cols).dropDuplicates(["message_id"])
 
 
+def distinct_then_keep(rows: DataFrame, keep) -> DataFrame:
+    """One row per ``message_id``, then only the rows meeting ``keep``.
+
+    The filter is applied above the de-duplicating aggregate on purpose: a
+    predicate on a decoded column placed below it would be pushed down to
+    the scan with the whole decode inlined, parsing every body twice.
+    """
+    return rows.dropDuplicates(["message_id"]).filter(keep)
+
+
 def records(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
     """Distinct decoded objects (status ok) with the lookup key and the
     record's own label map."""
-    msgs = decode_bodies(messages(spark, folder)).filter(F.col("status") == "ok")
-    msgs = extract_labels(msgs)
-    cols = ["message_id", "publish_time", "project_id", "key_status", "record_labels", *extra]
-    return msgs.select(*cols).dropDuplicates(["message_id"])
+    msgs = extract_labels(decode_bodies(messages(spark, folder)))
+    cols = ["message_id", "publish_time", "status", "project_id", "key_status", "record_labels",
+            *extra]
+    return distinct_then_keep(msgs.select(*cols), F.col("status") == "ok").drop("status")

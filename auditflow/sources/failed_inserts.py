@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from auditflow.sources.messages import spread_small
+
 FAILED_INSERTS = T.StructType([
     T.StructField("failure_id", T.LongType()),
     T.StructField("destination", T.StringType()),
@@ -19,4 +21,6 @@ FAILED_INSERTS = T.StructType([
 
 
 def read_failed_inserts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FAILED_INSERTS).parquet(path)
+    """Earlier refusals, spread over the cores when the scan is small (see
+    ``messages.spread_small``)."""
+    return spread_small(spark.read.schema(FAILED_INSERTS).parquet(path))

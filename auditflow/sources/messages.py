@@ -16,9 +16,25 @@ ENVELOPE = T.StructType([
 ])
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Stored messages (a backfill) under the envelope schema."""
-    return spark.read.schema(ENVELOPE).parquet(path)
+def read_messages(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """Stored messages (a backfill) under the envelope schema.
+
+    Decoding and checking are CPU-heavy per row, so a scan that yields
+    fewer partitions than the session has cores (a small table stored as
+    one row group) is spread round-robin over the cores. Large inputs
+    already split into many partitions and are left alone.
+    """
+    df = spark.read.schema(ENVELOPE).parquet(path)
+    return spread_small(df) if spread else df
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when its scan yields
+    fewer partitions than that; otherwise return it unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_message_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
