@@ -23,6 +23,7 @@ from auditflow.operators.dimension import DEFAULT_BROADCAST_LIMIT, latest_projec
 from auditflow.operators.labels import (FOUND, enriched_labels, extract_labels, lookup_projects,
                                         replace_labels)
 from auditflow.plans.recover import RECOVERED, recover_batch, recoverable
+from auditflow.session import materialize
 from auditflow.sources.schemas import TableSchema
 from auditflow.sources.sinks import LOG_NAME, log_entries, read_batches, write_batch
 
@@ -66,7 +67,7 @@ def enrich_backfill(messages: DataFrame, listing: DataFrame, log_folder: str,
     """Write enriched records to the log folder and failures (message id,
     raw body, reason) to the quarantine, each as batch ``batch_id``."""
     out = enrich(messages, listing, broadcast_limit=broadcast_limit)
-    out = out.checkpoint()  # both sinks read it; lineage is cut at the shared folder
+    out = materialize(out, "enriched")  # both sinks read it once
     write_log_batch(out.filter(F.col("reason") == "enriched"), log_folder, batch_id)
     write_batch(out.filter(F.col("reason") != "enriched")
                 .select("message_id", "publish_time", "data", "reason"), quarantine_folder, batch_id)
@@ -95,7 +96,7 @@ def ingest_backfill(messages: DataFrame, schema: TableSchema, table_folder: str,
                     quarantine_folder: str, batch_id: int = 0) -> None:
     """Append accepted rows to the typed table, everything else to the
     quarantine with raw body and reason; refused rows are never retried."""
-    out = ingest(messages, schema).checkpoint()
+    out = materialize(ingest(messages, schema), "ingested")
     write_batch(table_rows(out.filter(F.col("reason") == ACCEPTED), INGESTED), table_folder,
                 batch_id)
     write_batch(out.filter(F.col("reason") != ACCEPTED)
@@ -139,9 +140,9 @@ def recover_quarantine(spark: SparkSession, table_folder: str, quarantine_folder
     schema, append the rows that now fit as table batch ``batch_id``,
     release them from the quarantine and write a load report."""
     held = recoverable(read_quarantine(spark, quarantine_folder))
-    rejects = classify(decode_bodies(held), declared).checkpoint()
+    rejects = materialize(classify(decode_bodies(held), declared), "quarantine_rejects")
     rec = recover_batch(rejects, declared)
-    outcomes = rec.outcomes.checkpoint()
+    outcomes = materialize(rec.outcomes, "recovery_outcomes")
     loaded = outcomes.filter(F.col("outcome") == RECOVERED)
     write_batch(table_rows(loaded, RECOVERED), table_folder, batch_id)
     write_batch(loaded.select("message_id"), released_folder(quarantine_folder), batch_id)

@@ -19,7 +19,7 @@ from auditflow.plans.recover import (RECOVERED, recover_batch, recover_by_destin
                                      recover_windows, recoverable, refused_summary, shape_summary)
 from auditflow.sources.schemas import declared_schemas
 from auditflow.sources.sinks import read_log
-from auditflow.session import run_folder, shared_dir
+from auditflow.session import materialize, run_folder, shared_dir
 
 
 def reject_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +32,7 @@ def reject_rows(spark: SparkSession, folder: str) -> DataFrame:
     rows = msgs.select("message_id", "publish_time", "data", "status", "payload", "reason",
                        "findings")
     kept = tables.distinct_then_keep(rows, F.col("reason").isin("unknown_field", "type_mismatch"))
-    return kept.checkpoint()
+    return materialize(kept, "rejects")
 
 
 def _inferred(spark: SparkSession, folder: str):
@@ -96,7 +96,8 @@ def failed_insert_schema(spark: SparkSession, folder: str) -> DataFrame:
     shared_dir(spark)
     rows = decode_bodies(tables.failed_inserts(spark, folder), body="row_json", text=True)
     # Materialised before filtering, so the filter cannot re-run the decode.
-    decoded = rows.select("failure_id", "destination", "status", "payload").checkpoint()
+    decoded = materialize(rows.select("failure_id", "destination", "status", "payload"),
+                          "failed_insert_rows")
     objs = decoded.filter(F.col("status") == V.OK)
     stats = shape_summary(objs, "failure_id", by=("destination",))
     out = []
@@ -153,7 +154,7 @@ def replay_failed_inserts(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("string").alias("reason"))
     kept = marked.filter(F.col("failure_id") == F.col("_first")).drop("_first")
     checked = classify_by_destination(decode_bodies(kept, body="row_json", text=True), schemas)
-    checked = checked.checkpoint()
+    checked = materialize(checked, "replay_checked")
     accepted = checked.filter(F.col("reason") == ACCEPTED).select(
         "failure_id", "destination", F.lit("loaded").alias("outcome"),
         F.lit(None).cast("string").alias("reason"))
@@ -170,7 +171,7 @@ def replay_failed_inserts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _windowed(spark: SparkSession, folder: str, minutes: float = 0.1):
     rejects = reject_rows(spark, folder)
-    windowed = assign_windows(rejects, "publish_time", minutes).checkpoint()
+    windowed = materialize(assign_windows(rejects, "publish_time", minutes), "windowed_rejects")
     declared = tables.entries_schema(spark, folder)
     return recover_windows(windowed, declared)
 
@@ -219,7 +220,8 @@ def enriched_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every leaf of every enriched record, with its compact JSON."""
     shared_dir(spark)
     out = jobs.enrich(tables.messages(spark, folder), tables.listing(spark, folder))
-    found = out.filter(F.col("reason") == "enriched").select("message_id", "payload").checkpoint()
+    found = materialize(out.filter(F.col("reason") == "enriched").select("message_id", "payload"),
+                        "enriched_records")
     leaves = leaf_nodes(found, keep=["message_id"])
     return leaves.select("message_id", F.explode("leaves").alias("l")).select(
         "message_id", F.col("l.path").alias("path"), F.col("l.value_json").alias("value_json"))
@@ -243,7 +245,7 @@ def enrich_ingest_recover(spark: SparkSession, folder: str) -> DataFrame:
     out = jobs.enrich(tables.messages(spark, folder), tables.listing(spark, folder))
     enriched = out.filter(F.col("reason") == "enriched").select(
         "message_id", "publish_time", F.lit(V.OK).alias("status"), "payload")
-    checked = classify(enriched, declared).checkpoint()
+    checked = materialize(classify(enriched, declared), "enriched_checked")
     accepted = checked.filter(F.col("reason") == ACCEPTED).select(
         "message_id", F.lit("loaded").alias("outcome"), F.lit(None).cast("string").alias("reason"),
         F.try_variant_get("payload", "$.resource.labels.env", "string").alias("env"),

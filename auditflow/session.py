@@ -83,3 +83,16 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/auditflow/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table in a new folder under the shared
+    folder and return it read back.
+
+    This cuts the lineage after one computation (a reliable ``checkpoint``
+    of an uncached plan computes it twice: once to count, once to save),
+    and the written table survives lost executors.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
