@@ -262,3 +262,95 @@ def grouped(rows, key) -> dict:
     for r in rows:
         out[key(r)].append(r)
     return out
+
+
+# ---- walks and inference -------------------------------------------------
+
+def leaves(value, path="") -> dict:
+    """path -> compact JSON of every leaf, list positions as [i]."""
+    out = {}
+    if isinstance(value, dict) and value:
+        for k, v in value.items():
+            key = quote(k, ".[`")
+            out.update(leaves(v, key if not path else f"{path}.{key}"))
+    elif isinstance(value, list) and value:
+        for i, v in enumerate(value):
+            out.update(leaves(v, f"{path}[{i}]"))
+    elif path:
+        out[path] = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return out
+
+
+def shape(value, parts=(), level=0, out=None) -> set:
+    """Distinct (parts, list level, kind) of every value below the root."""
+    out = set() if out is None else out
+    if parts:
+        out.add((parts, level, kind(value)))
+    if isinstance(value, dict):
+        for k, v in value.items():
+            shape(v, parts + (k,), 0, out)
+    elif isinstance(value, list):
+        for v in value:
+            shape(v, parts, level + 1, out)
+    return out
+
+
+def infer(docs: list, existing: set = frozenset()) -> dict:
+    """parts -> (field_type, mode, messages) by the inference rules."""
+    levels, messages = {}, defaultdict(int)
+    for doc in docs:
+        seen = shape(doc)
+        for parts in {p for p, _l, _k in seen}:
+            messages[parts] += 1
+        for parts, level, k in seen:
+            lv = levels.setdefault(parts, {})
+            if k != "null":
+                lv.setdefault(level, set()).add(k)
+
+    def base(ks):
+        if ks == {"boolean"}:
+            return "BOOLEAN"
+        if ks == {"integer"}:
+            return "INTEGER"
+        if ks and ks <= {"integer", "number"}:
+            return "FLOAT"
+        if ks == {"string"}:
+            return "STRING"
+        if ks == {"object"}:
+            return "RECORD"
+        return None
+
+    out = {}
+    for parts, lv in levels.items():
+        direct = lv.get(0, set())
+        if "array" in direct:
+            el = lv.get(1, set())
+            if direct != {"array"} or "array" in el:
+                t, m = "CONFLICT", None
+            elif not el:
+                t, m = "STRING", "REPEATED"
+            else:
+                t = base(el)
+                t, m = (t, "REPEATED") if t else ("CONFLICT", None)
+        elif not direct:
+            t, m = "STRING", "NULLABLE"
+        else:
+            t = base(direct)
+            t, m = (t, "NULLABLE") if t else ("CONFLICT", None)
+        out[parts] = [t, m, messages[parts]]
+    groups = defaultdict(set)
+    for parts in set(out) | set(existing):
+        groups[(parts[:-1], parts[-1].lower())].add(parts)
+    for spellings in groups.values():
+        if len(spellings) < 2:
+            continue
+        declared = sorted(p for p in spellings if p in existing)
+        winner = declared[0] if declared else min(
+            spellings, key=lambda p: (-out[p][2], p[-1].encode("utf-8")))
+        for p in spellings:
+            if p != winner and p in out:
+                out[p][0], out[p][1] = "CONFLICT", None
+    for parts, (t, _m, n) in list(out.items()):
+        if t == "RECORD" and not any(len(p) == len(parts) + 1 and p[:-1] == parts for p in out):
+            out[parts + ("__unknown__",)] = ["STRING", "NULLABLE", n]
+    return {p: tuple(v) for p, v in out.items()}
