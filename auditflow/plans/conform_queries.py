@@ -131,7 +131,7 @@ def new_field_trend(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per publish day: rows read (copies included), distinct messages,
     accepted and quarantined."""
-    raw = (tables.messages(spark, folder)
+    raw = (tables.messages(spark, folder, spread=False)
            .groupBy(utc_day(F.col("publish_time")).alias("day"))
            .agg(F.count("*").alias("rows_read")))
     out = (classified(spark, folder)
@@ -182,7 +182,8 @@ def failed_insert_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results stated in SQL, for DuckDB with the tables registered as views
+# under their names; the tests compare the queries with them.
 
 FAILED_INSERT_SUMMARY_SQL = """
 WITH r AS (

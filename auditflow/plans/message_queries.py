@@ -20,7 +20,7 @@ from auditflow.plans import tables
 def message_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """One row per delivered message id with envelope facts; bodies are
     measured, not parsed."""
-    msgs = tables.messages(spark, folder)
+    msgs = tables.messages(spark, folder, spread=False)
     return (msgs.select("message_id", "publish_time", "ordering_key",
                         F.size("attributes").alias("n_attributes"),
                         F.octet_length("data").cast("int").alias("body_bytes"))
@@ -67,7 +67,7 @@ def keep_attribute(spark: SparkSession, folder: str, attribute: str = "origin",
 
 def attribute_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Per attribute key: messages carrying it, value variety, longest value."""
-    msgs = tables.messages(spark, folder).select("message_id", "attributes")
+    msgs = tables.messages(spark, folder, spread=False).select("message_id", "attributes")
     pairs = (msgs.select("message_id", F.explode("attributes").alias("attribute_key", "value"))
              .dropDuplicates(["message_id", "attribute_key"]))
     return (pairs.groupBy("attribute_key")
@@ -93,7 +93,7 @@ def record_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Message ids delivered more than once (bodies are not read)."""
-    msgs = tables.messages(spark, folder).select("message_id", "publish_time")
+    msgs = tables.messages(spark, folder, spread=False).select("message_id", "publish_time")
     return (msgs.groupBy("message_id")
             .agg(F.count("*").alias("deliveries"), F.min("publish_time").alias("publish_time"))
             .filter(F.col("deliveries") > 1))
@@ -145,7 +145,8 @@ __all__ = ["message_envelope", "decode_messages_status", "decode_status_counts",
            "duplicate_insert_ids", "dedupe_entries"]
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results stated in SQL, for DuckDB with the tables registered as views
+# under their names; the tests compare the queries with them.
 
 MESSAGE_ENVELOPE_SQL = """
 SELECT message_id,

@@ -41,11 +41,20 @@ def recoverable(df: DataFrame, reason: str = "reason") -> DataFrame:
     return df.filter(F.col(reason).isin(UNKNOWN_FIELD, TYPE_MISMATCH))
 
 
-def shape_summary(rejects: DataFrame, id_col: str, by: tuple = ()) -> list:
-    """Collected per-group path statistics of the rejects (schema-sized)."""
-    depth = nesting_depth(rejects)
+def shape_summary(rejects: DataFrame, id_col: str, by: tuple = (), skip: set = frozenset(),
+                  depth: int | None = None) -> list:
+    """Collected per-group path statistics of the rejects (schema-sized).
+
+    Paths in ``skip`` (tuples) are dropped on the executors before anything
+    is collected.
+    """
+    depth = nesting_depth(rejects) if depth is None else depth
     docs = shape_nodes(rejects, keep=[id_col, *by], depth=depth)
-    return node_stats(docs, by).collect()
+    stats = node_stats(docs, by)
+    if skip:
+        keys = F.array(*[F.lit("\x1f".join(p)) for p in sorted(skip)])
+        stats = stats.filter(~F.array_contains(keys, F.array_join("parts", "\x1f")))
+    return stats.collect()
 
 
 def refused_summary(rejects: DataFrame, by: tuple = ()) -> list:
@@ -153,7 +162,12 @@ def recover_windows(rejects: DataFrame, current: TableSchema, id_col: str = "mes
     is one array expression per row against a map of addition times, so
     the whole batch is decided in a single pass.
     """
-    stats = shape_summary(rejects, id_col, by=(window,))
+    # Declared paths never change and their refusals come from the findings,
+    # so only undeclared paths are summarised per window: the collected rows
+    # grow with windows times new paths, not with rows.
+    depth = nesting_depth(rejects)
+    declared = {f.parts for f in current.flat()}
+    stats = shape_summary(rejects, id_col, by=(window,), skip=declared, depth=depth)
     refused = refused_summary(rejects, by=(window,))
     by_window: dict = {}
     for r in stats:
@@ -176,8 +190,7 @@ def recover_windows(rejects: DataFrame, current: TableSchema, id_col: str = "mes
         for s in evo.added:
             added_at.setdefault(s.parts, key)
     final = schema
-    docs = shape_nodes(rejects, keep=[id_col, *keep, window, "payload", "reason"],
-                       depth=nesting_depth(rejects))
+    docs = shape_nodes(rejects, keep=[id_col, *keep, window, "payload", "reason"], depth=depth)
     if added_at:
         keys = []
         for parts, at in added_at.items():

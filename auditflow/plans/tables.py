@@ -21,9 +21,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def messages(spark: SparkSession, folder: str) -> DataFrame:
+def messages(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    """The message table; ``spread=False`` for plans that never decode
+    bodies and so need no extra parallelism on a small scan."""
     apply_job_conf(spark)
-    return read_messages(spark, table_path(folder, "pubsub_messages"))
+    return read_messages(spark, table_path(folder, "pubsub_messages"), spread=spread)
 
 
 def listing(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,5 @@
 """A plain-Python model of the job rules, used by the tests as a brute-force
-reference on small tables. It reads Parquet with pyarrow and walks every
+version on small tables. It reads Parquet with pyarrow and walks every
 record with the standard ``json`` module; it shares no code with the
 library."""
 
