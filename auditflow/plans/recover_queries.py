@@ -146,13 +146,18 @@ def replay_failed_inserts(spark: SparkSession, folder: str) -> DataFrame:
     shared_dir(spark)
     schemas = declared_schemas(tables.schema_fields(spark, folder))
     rows = tables.failed_inserts(spark, folder).select("failure_id", "destination", "row_json")
-    first = (rows.groupBy("destination", "row_json")
-             .agg(F.min("failure_id").alias("_first")))
-    marked = rows.join(first, ["destination", "row_json"])
-    dup = marked.filter(F.col("failure_id") != F.col("_first")).select(
+    # Repeated refusals are found on a digest of the row text, so the grouping
+    # and the join back shuffle narrow columns; each full row moves once.
+    ids = rows.select("failure_id", "destination", F.sha2("row_json", 256).alias("_digest"),
+                      F.octet_length("row_json").alias("_len"))
+    first = ids.groupBy("destination", "_digest", "_len").agg(F.min("failure_id").alias("_first"))
+    flags = ids.join(first, ["destination", "_digest", "_len"]).select(
+        "failure_id", (F.col("failure_id") != F.col("_first")).alias("_dup"))
+    marked = rows.join(flags, "failure_id")
+    dup = marked.filter(F.col("_dup")).select(
         "failure_id", "destination", F.lit("duplicate").alias("outcome"),
         F.lit(None).cast("string").alias("reason"))
-    kept = marked.filter(F.col("failure_id") == F.col("_first")).drop("_first")
+    kept = marked.filter(~F.col("_dup")).drop("_dup")
     checked = classify_by_destination(decode_bodies(kept, body="row_json", text=True), schemas)
     checked = materialize(checked, "replay_checked")
     accepted = checked.filter(F.col("reason") == ACCEPTED).select(

@@ -122,4 +122,4 @@ def severity_by_hour_stream(spark: SparkSession, folder: str) -> DataFrame:
     q = streams.start_severity_by_hour(message_stream(spark, folder), f"{base}/counts",
                                        f"{base}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{base}/counts/current")
+    return streams.read_severity_counts(spark, f"{base}/counts")

@@ -33,7 +33,10 @@ from auditflow.plans.recover import RECOVERED, recover_windows, recoverable, sch
 from auditflow.sources.schemas import TableSchema
 from auditflow.sources.sinks import write_batch
 
-DEFAULT_HORIZON = "7 days"
+# How long a message id is remembered to drop redelivered copies. Queues
+# redeliver within their acknowledgement deadline, far below a day; a longer
+# horizon only grows the state store.
+DEFAULT_HORIZON = "1 day"
 
 
 def distinct_stream(messages: DataFrame, horizon: str = DEFAULT_HORIZON) -> DataFrame:
@@ -204,27 +207,34 @@ def start_dedupe_entries(messages: DataFrame, out_folder: str, checkpoint: str,
 
 def start_severity_by_hour(messages: DataFrame, out_folder: str, checkpoint: str,
                            horizon: str = DEFAULT_HORIZON, **trigger) -> StreamingQuery:
-    """Running count of distinct entries per publish hour, project and
-    severity. No row is late: counts are kept per hour for the whole stream
-    and every micro-batch rewrites the current totals."""
-    decoded = decode_bodies(distinct_stream(messages, horizon)).filter(F.col("status") == V.OK)
-    start, _end = fixed_window(F.col("publish_time"), 3600)
-    counts = (decoded.select(start.alias("window_start"),
-                             lookup_key(F.col("payload")).alias("project_id"),
-                             V.string_value(V.member(F.col("payload"), "severity")).alias("severity"))
-              .groupBy("window_start", "project_id", "severity")
-              .agg(F.count("*").alias("entries")))
+    """Count distinct entries per publish hour, project and severity.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_folder.rstrip('/')}/current")
+    Each micro-batch writes its own partial counts (``batch_id=N``) and
+    ``read_severity_counts`` sums them. No row is ever late - a row
+    published hours ago simply adds to its own hour in a later batch - and
+    no aggregation state grows with the number of hours seen.
+    """
+    distinct = distinct_stream(messages, horizon)
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(handle)
-              .option("checkpointLocation", checkpoint))
-    if trigger.get("processing_time"):
-        writer = writer.trigger(processingTime=trigger["processing_time"])
-    else:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_bodies(batch)
+        start, _end = fixed_window(F.col("publish_time"), 3600)
+        rows = decoded.select(
+            "status", start.alias("window_start"),
+            lookup_key(F.col("payload")).alias("project_id"),
+            V.string_value(V.member(F.col("payload"), "severity")).alias("severity"))
+        counts = (rows.groupBy("status", "window_start", "project_id", "severity")
+                  .agg(F.count("*").alias("entries"))
+                  .filter(F.col("status") == V.OK).drop("status"))
+        write_batch(counts, out_folder, batch_id)
+
+    return _start(distinct, handle, checkpoint, **trigger)
+
+
+def read_severity_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals over all micro-batches written by ``start_severity_by_hour``."""
+    return (spark.read.parquet(folder).groupBy("window_start", "project_id", "severity")
+            .agg(F.sum("entries").alias("entries")))
 
 
 __all__ = ["distinct_stream", "snapshot_dimension", "start_enrich", "start_ingest",
