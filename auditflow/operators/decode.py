@@ -15,13 +15,27 @@ from pyspark.sql import functions as F
 from auditflow.functions import variants as V
 
 
-def decode_bodies(df: DataFrame, body: str = "data", text: bool = False) -> DataFrame:
+QUARANTINE = "quarantine"
+FAIL = "fail"
+
+
+def fail_on(status: F.Column, what: str) -> F.Column:
+    """``status`` unchanged when it is ``ok``; otherwise stop the job with
+    an error naming it (the ``on_error="fail"`` mode)."""
+    return F.when(status == V.OK, status).otherwise(
+        F.raise_error(F.concat(F.lit(f"{what} refused: "), status)).cast("string"))
+
+
+def decode_bodies(df: DataFrame, body: str = "data", text: bool = False,
+                  on_error: str = QUARANTINE) -> DataFrame:
     """Add ``status`` and ``payload`` for the body column ``body``.
 
     ``body`` is binary (checked as UTF-8) or, with ``text=True``, already a
     string. The parse runs once per row: the intermediate columns are
     separate projections, which Catalyst keeps apart because they are
-    expensive and used twice.
+    expensive and used twice. With ``on_error="fail"`` a body that does not
+    decode to an object stops the job instead of being marked for the
+    quarantine.
     """
     body_text = F.col(body) if text else V.utf8_text(F.col(body))
     staged = (df.withColumn("_text", body_text)
@@ -33,6 +47,10 @@ def decode_bodies(df: DataFrame, body: str = "data", text: bool = False) -> Data
               .when(~F.col("_valid"), V.MALFORMED_JSON)
               .when(~V.is_object(F.col("_value")), V.NOT_AN_OBJECT)
               .otherwise(V.OK))
+    if on_error == FAIL:
+        status = fail_on(status, "message body")
+    elif on_error != QUARANTINE:
+        raise ValueError(f"on_error must be {QUARANTINE!r} or {FAIL!r}")
     return (staged.withColumn("status", status)
             .withColumn("payload", F.when(F.col("status") == V.OK, F.col("_value")))
             .drop("_text", "_items", "_scans", "_value", "_valid"))

@@ -30,6 +30,16 @@ def assign_windows(df: DataFrame, time_col: str = "arrival_ts",
     return df.withColumn("window_start", start).withColumn("window_end", end)
 
 
+def group_into_batches(df: DataFrame, keys: tuple = (), time_col: str = "arrival_ts",
+                       minutes: float = DEFAULT_MINUTES) -> DataFrame:
+    """Key each row by its batch: the ``keys`` (for example the destination
+    table) and its arrival window. Rows sharing ``batch_key`` form one
+    batch; they are never gathered into a list, so a batch of any size is
+    processed by ordinary partitioned operators keyed on it."""
+    windowed = assign_windows(df, time_col, minutes)
+    return windowed.withColumn("batch_key", F.struct(*keys, "window_start"))
+
+
 def batch_sizes(windowed: DataFrame, keys: tuple = ("window_start", "window_end"),
                 reason: str = "reason") -> DataFrame:
     """One row per window batch with its size, by reason.

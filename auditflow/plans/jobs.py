@@ -41,16 +41,24 @@ def distinct_envelopes(messages: DataFrame) -> DataFrame:
 def enrich(messages: DataFrame, listing: DataFrame | None = None,
            dimension: DataFrame | None = None, static: dict | None = None,
            broadcast_limit: int | None = DEFAULT_BROADCAST_LIMIT,
-           distinct: bool = True) -> DataFrame:
+           distinct: bool = True, on_error: str = "quarantine") -> DataFrame:
     """Decode, look up and merge labels: one row per distinct message with
     ``reason`` (``enriched`` or why not) and, for enriched ones, the whole
     record with its new labels in ``payload``. ``distinct=False`` skips the
     de-duplication for input that is already distinct (a de-duplicated
-    stream)."""
+    stream). ``on_error="fail"`` stops the job at the first message that
+    does not decode or whose project lookup fails, instead of quarantining
+    it."""
     static = STATIC_LABELS if static is None else static
     base = distinct_envelopes(messages) if distinct else messages
-    recs = extract_labels(decode_bodies(base))
+    recs = extract_labels(decode_bodies(base, on_error=on_error))
     looked = lookup_projects(recs, listing, broadcast_limit=broadcast_limit, dimension=dimension)
+    if on_error == "fail":
+        looked = looked.withColumn(
+            "lookup_status",
+            F.when(F.col("lookup_status") == FOUND, F.col("lookup_status")).otherwise(
+                F.raise_error(F.concat(F.lit("project lookup refused: "), F.col("lookup_status")))
+                .cast("string")))
     found = F.col("lookup_status") == FOUND
     labels = enriched_labels(F.col("record_labels"), F.col("project_labels"), static)
     return looked.select(
@@ -77,11 +85,14 @@ def write_log_batch(enriched: DataFrame, folder: str, batch_id: int) -> None:
     log_entries(enriched).write.mode("overwrite").text(f"{folder.rstrip('/')}/batch_id={batch_id}")
 
 
-def ingest(messages: DataFrame, schema: TableSchema, distinct: bool = True) -> DataFrame:
+def ingest(messages: DataFrame, schema: TableSchema, distinct: bool = True,
+           on_error: str = "quarantine") -> DataFrame:
     """Classify distinct messages against ``schema``: ``reason`` plus the
-    typed ``row`` for accepted ones."""
+    typed ``row`` for accepted ones. ``on_error="fail"`` stops the job at
+    the first body that does not decode; refused rows are still reported,
+    never retried."""
     base = distinct_envelopes(messages) if distinct else messages
-    out = classify(decode_bodies(base), schema)
+    out = classify(decode_bodies(base, on_error=on_error), schema)
     return out.select("message_id", "publish_time", "data", "reason",
                       F.when(F.col("reason") == ACCEPTED,
                              typed_row(F.col("payload"), schema)).alias("row"))

@@ -98,3 +98,36 @@ def test_dedupe_entries_keeps_earliest(spark, folder):
         if iid not in best or key < best[iid]:
             best[iid] = key
     assert got == loose | {mid for _t, mid in best.values()}
+
+
+def test_fail_mode_stops_on_bad_body(spark):
+    from pyspark.errors import PySparkException
+
+    df = spark.createDataFrame([(1, bytearray(b'{"a":1}')), (2, bytearray(b"[1]"))],
+                               "message_id long, data binary")
+    assert decode_bodies(df.filter("message_id = 1"), on_error="fail").count() == 1
+    with pytest.raises(PySparkException):
+        decode_bodies(df, on_error="fail").collect()
+
+
+def test_enrich_fail_mode_stops_on_unknown_project(spark):
+    import datetime as dt
+    import json
+
+    from pyspark.errors import PySparkException
+    from auditflow.plans import jobs
+    from auditflow.sources.messages import ENVELOPE
+    from auditflow.sources.projects import LISTING
+
+    # Made-up messages: one for a listed project, one for a project nobody listed.
+    def msg(mid, project):
+        body = {"resource": {"labels": {"project_id": project}}}
+        return (mid, dt.datetime(2026, 3, 2), None, None, bytearray(json.dumps(body).encode()))
+
+    listing = spark.createDataFrame(
+        [("p1", 1, 1, dt.datetime(2026, 3, 1), "ACTIVE", None, {"team": "a"})], LISTING)
+    good = spark.createDataFrame([msg(1, "p1")], ENVELOPE)
+    assert jobs.enrich(good, listing, on_error="fail").count() == 1
+    bad = spark.createDataFrame([msg(1, "p1"), msg(2, "nobody")], ENVELOPE)
+    with pytest.raises(PySparkException, match="project lookup refused"):
+        jobs.enrich(bad, listing, on_error="fail").collect()
