@@ -52,6 +52,17 @@ def kind_sql(v: str) -> str:
             "WHEN 'TINYINT' THEN 'integer' ELSE 'number' END END")
 
 
+def scalar_kind_sql(v: str) -> str:
+    """SQL for the JSON kind of ``v`` where a scalar is expected: one type
+    probe, cheap for scalars (an object or array there is a mismatch and
+    rare)."""
+    return (f"CASE substring_index(schema_of_variant({v}), '<', 1) "
+            "WHEN 'VOID' THEN 'null' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' "
+            "WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' "
+            "WHEN 'BIGINT' THEN 'integer' WHEN 'INT' THEN 'integer' WHEN 'SMALLINT' THEN 'integer' "
+            "WHEN 'TINYINT' THEN 'integer' ELSE 'number' END")
+
+
 def quote_key_sql(k: str) -> str:
     """SQL backquoting a path step held in ``k`` when it contains '.' or '`'."""
     return (f"CASE WHEN contains({k}, '.') OR contains({k}, '`') "
@@ -128,7 +139,7 @@ class _Gen:
             return (f"CASE WHEN {empty} THEN {_EMPTY} WHEN {kind} IN ('object', 'array') "
                     f"THEN {self.mismatch(f.path, kind)} ELSE {self.scalar(e, f, kind)} END")
 
-        return self.let(kind_sql(e), body)
+        return self.let(kind_sql(e) if f.is_record else scalar_kind_sql(e), body)
 
     def value(self, v: str, f: Field) -> str:
         def body(kind):
@@ -146,7 +157,9 @@ class _Gen:
             return (f"CASE WHEN {empty} THEN {_EMPTY} WHEN {kind} IN ('object', 'array') "
                     f"THEN {self.mismatch(f.path, kind)} ELSE {self.scalar(v, f, kind)} END")
 
-        return self.let(kind_sql(v), body)
+        if f.is_record or f.repeated:
+            return self.let(kind_sql(v), body)
+        return f"CASE WHEN {v} IS NULL THEN {_EMPTY} ELSE {self.let(scalar_kind_sql(v), body)} END"
 
 
 def findings_sql(payload: str, schema: TableSchema) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from auditflow.functions import variants as V
+from auditflow.functions.times import utc_day
 from auditflow.operators.conform import ACCEPTED, classify, classify_by_destination, leaf_fill
 from auditflow.operators.decode import decode_bodies
 from auditflow.operators.evolve import evolve
@@ -270,3 +271,18 @@ def enrich_ingest_recover(spark: SparkSession, folder: str) -> DataFrame:
         label("env").alias("env"), label("seal_id").alias("seal_id"))
     return accepted.unionByName(recovered)
 
+
+
+def quarantine_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill, recover the quarantine once, then count per publish day and
+    reason the messages still held: what is left for someone to look at.
+    Recovered rows are released from the quarantine, not deleted from it."""
+    base = run_folder(spark, "quarantine_backlog")
+    declared = tables.entries_schema(spark, folder)
+    jobs.ingest_backfill(tables.messages(spark, folder), declared, f"{base}/table",
+                         f"{base}/quarantine")
+    jobs.recover_quarantine(spark, f"{base}/table", f"{base}/quarantine", declared, 1,
+                            f"{base}/load_report")
+    held = jobs.read_quarantine(spark, f"{base}/quarantine")
+    return (held.groupBy(utc_day(F.col("publish_time")).alias("day"), "reason")
+            .agg(F.count("*").alias("messages")))

@@ -151,3 +151,11 @@ def test_enriched_records_match_model(spark, small):
         rec["resource"]["labels"] = merged
         want |= {(mid, p, v) for p, v in model.leaves(rec).items()}
     assert got == want
+
+
+def test_quarantine_backlog_excludes_recovered(spark, small):
+    backlog = sum(r.messages for r in R.quarantine_backlog(spark, small).collect())
+    reasons = model.reasons(small)
+    held = sum(1 for r in reasons.values() if r != "accepted")
+    recovered = R.recover_quarantine_batch(spark, small).filter(F.col("outcome") == "recovered").count()
+    assert backlog == held - recovered
