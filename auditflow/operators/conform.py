@@ -42,8 +42,10 @@ def sql_string(value: str) -> str:
 
 
 def kind_sql(v: str) -> str:
-    """SQL for the JSON kind of variant expression ``v`` (see
-    ``variants.variant_kind``)."""
+    """SQL for the JSON kind of variant expression ``v``: null, object,
+    array, string, integer (fits 64 bits), number or boolean. Objects are
+    recognised by a cast to an empty struct, which reads no member; only
+    arrays and scalars need the (then cheap) type probe."""
     return (f"CASE WHEN {v} IS NULL THEN NULL WHEN is_variant_null({v}) THEN 'null' "
             f"WHEN try_variant_get({v}, '$', 'struct<>') IS NOT NULL THEN 'object' "
             f"ELSE CASE substring_index(schema_of_variant({v}), '<', 1) "

@@ -19,13 +19,13 @@ from auditflow.functions import variants as V
 from auditflow.functions.labels import STATIC_LABELS
 from auditflow.operators.conform import ACCEPTED, classify, typed_row
 from auditflow.operators.decode import decode_bodies
-from auditflow.operators.dimension import DEFAULT_BROADCAST_LIMIT, latest_projects
+from auditflow.operators.dimension import DEFAULT_BROADCAST_LIMIT
 from auditflow.operators.labels import (FOUND, enriched_labels, extract_labels, lookup_projects,
                                         replace_labels)
 from auditflow.plans.recover import RECOVERED, recover_batch, recoverable
 from auditflow.session import materialize
 from auditflow.sources.schemas import TableSchema
-from auditflow.sources.sinks import LOG_NAME, log_entries, read_batches, write_batch
+from auditflow.sources.sinks import log_entries, read_batches, write_batch
 
 ID = "__message_id"
 ORIGIN = "__origin"
@@ -166,5 +166,5 @@ def recover_quarantine(spark: SparkSession, table_folder: str, quarantine_folder
     return QuarantineRecovery(rec.evolution.schema, outcomes, spark.read.parquet(report_folder))
 
 
-__all__ = ["LOG_NAME", "enrich", "enrich_backfill", "ingest", "ingest_backfill", "read_table",
-           "read_quarantine", "recover_quarantine", "table_rows", "latest_projects"]
+__all__ = ["enrich", "enrich_backfill", "ingest", "ingest_backfill", "read_table", "read_quarantine",
+           "recover_quarantine", "table_rows", "distinct_envelopes", "write_log_batch"]

@@ -22,7 +22,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from auditflow.functions import variants as V
 from auditflow.operators.conform import (ACCEPTED, TYPE_MISMATCH, UNKNOWN_FIELD, classify,
@@ -212,28 +211,5 @@ def recover_windows(rejects: DataFrame, current: TableSchema, id_col: str = "mes
     return WindowedRecovery(steps, final, added_at, outcomes)
 
 
-def schema_of_struct(struct: T.StructType) -> TableSchema:
-    """A table schema from a stored row type (field order as stored)."""
-    rows: list = []
-
-    def visit(fields, prefix):
-        for f in fields:
-            parts = prefix + (f.name,)
-            dtype, mode = f.dataType, "NULLABLE"
-            if isinstance(dtype, T.ArrayType):
-                dtype, mode = dtype.elementType, "REPEATED"
-            if isinstance(dtype, T.StructType):
-                rows.append((len(rows) + 1, parts, "RECORD", mode))
-                visit(dtype.fields, parts)
-            else:
-                name = {"string": "STRING", "boolean": "BOOLEAN", "bigint": "INTEGER",
-                        "double": "FLOAT"}[dtype.simpleString()]
-                rows.append((len(rows) + 1, parts, name, mode))
-
-    visit(struct.fields, ())
-    return TableSchema.from_rows(rows)
-
-
 __all__ = ["RECOVERED", "STILL_QUARANTINED", "CONFLICT_REASON", "Recovery", "recover_batch",
-           "recover_by_destination", "WindowedRecovery", "recover_windows", "schema_of_struct",
-           "recoverable"]
+           "recover_by_destination", "WindowedRecovery", "recover_windows", "recoverable"]

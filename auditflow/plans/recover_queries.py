@@ -182,26 +182,6 @@ def _windowed(spark: SparkSession, folder: str, minutes: float = 0.1):
     return recover_windows(windowed, declared)
 
 
-def recover_rejected(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingestion with window-by-window recovery, as a batch over all
-    messages: one row per distinct message with where it ends and why."""
-    rec = _windowed(spark, folder)
-    declared = tables.entries_schema(spark, folder)
-    msgs = classify(decode_bodies(tables.messages(spark, folder)), declared).select(
-        "message_id", "reason")
-    settled = tables.distinct_then_keep(
-        msgs, ~F.col("reason").isin("unknown_field", "type_mismatch")).select(
-        "message_id",
-        F.when(F.col("reason") == ACCEPTED, "table").otherwise("quarantine").alias("destination"),
-        "reason")
-    rec_rows = rec.outcomes.select(
-        "message_id",
-        F.when(F.col("outcome") == RECOVERED, "table").otherwise("quarantine").alias("destination"),
-        F.when(F.col("outcome") == RECOVERED, "recovered").otherwise(F.col("final_reason"))
-        .alias("reason"))
-    return settled.unionByName(rec_rows)
-
-
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
     rec = _windowed(spark, folder)
     added = {key: len(evo.added) for key, evo in rec.steps}

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditflow.operators.conform import TYPE_MISMATCH, UNKNOWN_FIELD
-from auditflow.operators.windows import assign_windows as windows_of, batch_sizes, stamp_arrival
+from auditflow.operators.windows import (assign_windows as windows_of, batch_sizes,
+                                         group_into_batches, stamp_arrival)
 from auditflow.plans.conform_queries import classified
 
 
@@ -32,7 +33,9 @@ def assign_windows(spark: SparkSession, folder: str, minutes: float = 0.1) -> Da
 
 
 def window_batches(spark: SparkSession, folder: str, minutes: float = 0.1) -> DataFrame:
-    return batch_sizes(windows_of(rejects(spark, folder), "publish_time", minutes))
+    """One batch per arrival window (one destination), sized by reason."""
+    batches = group_into_batches(rejects(spark, folder), (), "publish_time", minutes)
+    return batch_sizes(batches)
 
 
 def window_batches_hourly(spark: SparkSession, folder: str) -> DataFrame:

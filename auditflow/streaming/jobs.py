@@ -29,7 +29,7 @@ from auditflow.operators.dimension import (DEFAULT_BROADCAST_LIMIT, dimension_by
 from auditflow.operators.labels import lookup_key
 from auditflow.operators.windows import assign_windows, stamp_arrival
 from auditflow.plans import jobs
-from auditflow.plans.recover import RECOVERED, recover_windows, recoverable, schema_of_struct
+from auditflow.plans.recover import RECOVERED, recover_windows, recoverable
 from auditflow.sources.schemas import TableSchema
 from auditflow.sources.sinks import write_batch
 
@@ -238,4 +238,4 @@ def read_severity_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = ["distinct_stream", "snapshot_dimension", "start_enrich", "start_ingest",
-           "start_recover", "start_dedupe_entries", "start_severity_by_hour", "schema_of_struct"]
+           "start_recover", "start_dedupe_entries", "start_severity_by_hour", "read_severity_counts"]
