@@ -14,16 +14,6 @@ OK = "ok"
 INVALID_UTF8 = "invalid_utf8"
 MALFORMED_JSON = "malformed_json"
 NOT_AN_OBJECT = "not_an_object"
-DECODE_FAILURES = (INVALID_UTF8, MALFORMED_JSON, NOT_AN_OBJECT)
-
-# JSON kinds as the rules name them.
-KIND_NULL = "null"
-KIND_OBJECT = "object"
-KIND_ARRAY = "array"
-KIND_STRING = "string"
-KIND_INTEGER = "integer"
-KIND_NUMBER = "number"
-KIND_BOOLEAN = "boolean"
 
 def utf8_text(data: Column) -> Column:
     """The body as text, or null when its bytes are not valid UTF-8."""

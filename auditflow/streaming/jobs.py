@@ -193,11 +193,15 @@ def start_dedupe_entries(messages: DataFrame, out_folder: str, checkpoint: str,
     """Keep the first message seen per JSON-string insertId, however far
     apart its copies arrive: the state holds every insertId seen, and the
     checkpoint keeps it across restarts, so no insertId is emitted twice."""
-    decoded = decode_bodies(messages).filter(F.col("status") == V.OK)
+    decoded = decode_bodies(messages)
+    # Rows without a string insertId share the null key; they are removed
+    # after the de-duplication, which a filter is never pushed below, so the
+    # bodies are parsed once.
     keyed = (decoded.select("message_id", "publish_time",
-                            top_level_insert_id(F.col("payload")).alias("insert_id"))
-             .filter(F.col("insert_id").isNotNull())
-             .dropDuplicates(["insert_id"]))
+                            F.when(F.col("status") == V.OK,
+                                   top_level_insert_id(F.col("payload"))).alias("insert_id"))
+             .dropDuplicates(["insert_id"])
+             .filter(F.col("insert_id").isNotNull()))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out_folder, batch_id)
