@@ -25,13 +25,13 @@ from auditflow.session import materialize, run_folder, shared_dir
 
 def reject_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct rejects (unknown_field or type_mismatch) with payload and
-    findings, checkpointed: inference, evolution and re-checks all read
+    findings, written once to the shared folder: inference, evolution and
+    re-checks all read them. Raw bodies are left out; nothing here needs
     them."""
     shared_dir(spark)
     schema = tables.entries_schema(spark, folder)
     msgs = classify(decode_bodies(tables.messages(spark, folder)), schema)
-    rows = msgs.select("message_id", "publish_time", "data", "status", "payload", "reason",
-                       "findings")
+    rows = msgs.select("message_id", "publish_time", "status", "payload", "reason", "findings")
     kept = tables.distinct_then_keep(rows, F.col("reason").isin("unknown_field", "type_mismatch"))
     return materialize(kept, "rejects")
 
