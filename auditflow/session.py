@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -63,8 +64,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
     Taken from the context's checkpoint directory, else from the
-    ``spark.checkpoint.dir`` setting. There is no local fallback: a folder on
-    one machine is invisible to the executors of a cluster.
+    ``spark.checkpoint.dir`` setting. Only a local-mode session with neither
+    gets a fresh scratch folder of its own; on a cluster a folder on one
+    machine is invisible to the executors, so the setting is required.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
@@ -74,6 +76,10 @@ def shared_dir(spark: SparkSession) -> str:
         if found:
             sc.setCheckpointDir(found)
             found = sc.getCheckpointDir() or found
+    if not found and sc.master.startswith("local"):
+        found = tempfile.mkdtemp(prefix="auditflow-")
+        sc.setCheckpointDir(found)
+        found = sc.getCheckpointDir() or found
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
