@@ -175,9 +175,54 @@ def findings_sql(payload: str, schema: TableSchema) -> str:
 def findings(payload: Column, schema: TableSchema, payload_name: str = "payload") -> Column:
     """``struct<unknown, mismatch>`` for the decoded object in column
     ``payload_name``: distinct undeclared paths (outermost key only) and
-    distinct ``(declared path, found kind)`` pairs of wrong-kind values."""
+    distinct ``(declared path, found kind)`` pairs of wrong-kind values.
+
+    Objects whose structure string already shows they conform (most of
+    them) skip the member-by-member check and get empty findings."""
     del payload
-    return F.expr(findings_sql(f"`{payload_name}`", schema)).cast(_FINDINGS)
+    col = f"`{payload_name}`"
+    return F.expr(f"CASE WHEN {surely_conforms(col, schema)} THEN {_EMPTY} "
+                  f"ELSE {findings_sql(col, schema)} END").cast(_FINDINGS)
+
+
+# Type names in a value's structure string (``schema_of_variant``) that each
+# declared scalar type accepts without conversion doubts. A string where a
+# BOOLEAN is declared is left to the full check ("true" passes, "maybe" not).
+_INTEGERS = r"BIGINT|INT|SMALLINT|TINYINT"
+_NUMBERS = _INTEGERS + r"|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\)"
+_SCALAR_SHAPES = {
+    "STRING": "STRING|BOOLEAN|" + _NUMBERS,
+    "BOOLEAN": "BOOLEAN",
+    "INTEGER": _INTEGERS,
+    "FLOAT": _NUMBERS,
+}
+
+
+def _shape_pattern(fields: list) -> str:
+    """Regex for the structure string of an object that conforms to
+    ``fields`` with certainty. Keys are plain names, so a key that needs
+    quoting (or is undeclared) never matches; list elements are merged in
+    the structure string, and a mix of kinds there shows as VARIANT, which
+    never matches either."""
+    def value(f: Field) -> str:
+        if f.is_record:
+            elem = _shape_pattern(f.children or [Field(f.parts + ("__unknown__",), "STRING")])
+        else:
+            elem = f"(?:{_SCALAR_SHAPES[f.field_type]})"
+        if f.repeated:
+            return f"(?:VOID|ARRAY<(?:VOID|{elem})>)"
+        return f"(?:VOID|{elem})"
+
+    member = "|".join(f"{f.name}: {value(f)}" for f in fields)
+    return f"OBJECT<(?:(?:{member})(?:, (?:{member}))*)?>"
+
+
+def surely_conforms(payload: str, schema: TableSchema) -> str:
+    """SQL that is true only for objects the full check would accept; a
+    false result decides nothing. It reads the value's structure once
+    instead of opening every level."""
+    pattern = "^" + _shape_pattern(schema.fields) + "$"
+    return f"schema_of_variant({payload}) RLIKE {sql_string(pattern)}"
 
 
 def reason_of(found: Column) -> Column:

@@ -116,3 +116,24 @@ def test_conform_failed_inserts(spark, folder):
                                      "unknown_field" if unknown else "accepted")
     got = {r.failure_id: r.reason for r in C.conform_failed_inserts(spark, folder).collect()}
     assert got == want
+
+
+def test_fast_path_only_accepts_what_the_full_check_accepts(spark, folder):
+    from auditflow.operators.conform import findings_sql, surely_conforms
+    from auditflow.plans import tables
+
+    schema = tables.entries_schema(spark, folder)
+    # Made-up records near the edges, besides the tables' own.
+    extra = ['{"severity": "true"}', '{"protoPayload": {"authorizationInfo": [{"granted": "true"}]}}',
+             '{"protoPayload": {"authorizationInfo": [null, {"granted": true}]}}',
+             '{"protoPayload": {"authorizationInfo": [{"granted": true}, {"granted": "x"}]}}',
+             '{"resource": {"labels": {}}}', '{"insertId": 12345678901234567890123}']
+    own = spark.createDataFrame([(i, b) for i, b in enumerate(extra)], "message_id long, data string")
+    msgs = decode_bodies(tables.messages(spark, folder)).select("message_id", "status", "payload")
+    both = msgs.unionByName(decode_bodies(own, text=True).select("message_id", "status", "payload"))
+    checked = (both.filter("status = 'ok'")
+               .select(F.expr(surely_conforms("payload", schema)).alias("fast"),
+                       F.expr(findings_sql("payload", schema)).alias("f")))
+    wrong = checked.filter(F.col("fast") & ((F.size("f.unknown") > 0) | (F.size("f.mismatch") > 0)))
+    assert wrong.count() == 0
+    assert checked.filter("fast").count() > 0
