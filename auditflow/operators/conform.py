@@ -21,6 +21,8 @@ which it is exact (the cast alone would silently drop unknown fields).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -188,6 +190,7 @@ def findings(payload: Column, schema: TableSchema, payload_name: str = "payload"
 # Type names in a value's structure string (``schema_of_variant``) that each
 # declared scalar type accepts without conversion doubts. A string where a
 # BOOLEAN is declared is left to the full check ("true" passes, "maybe" not).
+_PLAIN_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 _INTEGERS = r"BIGINT|INT|SMALLINT|TINYINT"
 _NUMBERS = _INTEGERS + r"|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\)"
 _SCALAR_SHAPES = {
@@ -213,7 +216,12 @@ def _shape_pattern(fields: list) -> str:
             return f"(?:VOID|ARRAY<(?:VOID|{elem})>)"
         return f"(?:VOID|{elem})"
 
-    member = "|".join(f"{f.name}: {value(f)}" for f in fields)
+    # Only plain names can be matched literally: the structure string quotes
+    # any other name, and a record holding one is left to the full check.
+    plain = [f for f in fields if _PLAIN_NAME.fullmatch(f.name)]
+    if not plain:
+        return "OBJECT<>"
+    member = "|".join(f"{re.escape(f.name)}: {value(f)}" for f in plain)
     return f"OBJECT<(?:(?:{member})(?:, (?:{member}))*)?>"
 
 
