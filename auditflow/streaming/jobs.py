@@ -14,6 +14,7 @@ execution (skew splitting, broadcast conversion) applies there too.
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,10 +61,12 @@ def _start(stream: DataFrame, handle: Callable, checkpoint: str,
 
 def snapshot_dimension(listing: DataFrame, folder: str,
                        broadcast_limit: int | None = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """Take the project dimension once: write the latest versions to
-    ``folder`` and read them back, broadcast when measured small enough."""
-    latest_projects(listing).write.mode("overwrite").parquet(folder)
-    dim = listing.sparkSession.read.parquet(folder)
+    """Take the project dimension once: write the latest versions to a new
+    sub-folder of ``folder`` and read them back, broadcast when measured
+    small enough. Earlier snapshots are left in place."""
+    path = f"{folder.rstrip('/')}/taken={uuid.uuid4().hex}"
+    latest_projects(listing).write.parquet(path)
+    dim = listing.sparkSession.read.parquet(path)
     if broadcast_limit is not None and dimension_bytes(dim) <= broadcast_limit:
         dim = F.broadcast(dim)
     return dim
