@@ -21,10 +21,9 @@ def utf8_text(data: Column) -> Column:
 
 
 def wrapped_items(text: Column) -> Column:
-    """The text parsed inside ``[ ]``: an array of one element when the text
-    is one JSON value (see ``strict_value``)."""
-    return F.try_variant_get(
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    """The text parsed inside ``[ ]``: an array holding exactly one element
+    when the text is one JSON value (see ``strict_valid``)."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
 
 
 def scans_clean(text: Column) -> Column:
@@ -32,20 +31,25 @@ def scans_clean(text: Column) -> Column:
     return F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull()
 
 
-def strict_value(items: Column, scans: Column) -> tuple[Column, Column]:
+def first_item(items: Column) -> Column:
+    """First element of the wrapped parse (SQL null when there is none)."""
+    return F.try_variant_get(items, "$[0]", "variant")
+
+
+def strict_valid(items: Column, first: Column, scans: Column) -> Column:
     """Exactly one JSON value with only white space around it.
 
-    Takes the two columns ``wrapped_items`` and ``scans_clean`` and returns
-    ``(value, valid)``. Spark's JSON reader stops after the first
-    complete value and ignores what follows, so two checks close that gap:
-    the text wrapped in ``[ ]`` must hold exactly one element (trailing text
-    other than a leading ``]`` breaks the array), and the text placed as the
-    value of ``{"k": }`` must scan cleanly (a leading ``]`` breaks the
-    object). The key scan skips values without building them, so it costs
-    less than a second parse.
+    Spark's JSON reader stops after the first complete value and ignores
+    what follows, so two checks close that gap: the text wrapped in ``[ ]``
+    must hold exactly one element (trailing text other than a leading ``]``
+    breaks the array), and the text placed as the value of ``{"k": }`` must
+    scan cleanly (a leading ``]`` breaks the object). The key scan skips
+    values without building them, so it costs less than a second parse. A
+    JSON null second element is a variant null, not SQL NULL, so the
+    one-element test copies nothing out.
     """
-    valid = items.isNotNull() & (F.size(items) == 1) & scans
-    return F.when(valid, F.get(items, 0)), valid
+    second = F.try_variant_get(items, "$[1]", "variant")
+    return items.isNotNull() & first.isNotNull() & second.isNull() & scans
 
 
 def is_object(v: Column) -> Column:

@@ -40,9 +40,11 @@ def decode_bodies(df: DataFrame, body: str = "data", text: bool = False,
     body_text = F.col(body) if text else V.utf8_text(F.col(body))
     staged = (df.withColumn("_text", body_text)
               .withColumn("_items", V.wrapped_items(F.col("_text")))
-              .withColumn("_scans", V.scans_clean(F.col("_text"))))
-    value, valid = V.strict_value(F.col("_items"), F.col("_scans"))
-    staged = staged.withColumn("_value", value).withColumn("_valid", valid)
+              .withColumn("_scans", V.scans_clean(F.col("_text")))
+              .withColumn("_first", V.first_item(F.col("_items"))))
+    staged = staged.withColumn(
+        "_valid", V.strict_valid(F.col("_items"), F.col("_first"), F.col("_scans")))
+    staged = staged.withColumn("_value", F.when(F.col("_valid"), F.col("_first")))
     status = (F.when(F.col("_text").isNull(), V.INVALID_UTF8)
               .when(~F.col("_valid"), V.MALFORMED_JSON)
               .when(~V.is_object(F.col("_value")), V.NOT_AN_OBJECT)
@@ -53,7 +55,7 @@ def decode_bodies(df: DataFrame, body: str = "data", text: bool = False,
         raise ValueError(f"on_error must be {QUARANTINE!r} or {FAIL!r}")
     return (staged.withColumn("status", status)
             .withColumn("payload", F.when(F.col("status") == V.OK, F.col("_value")))
-            .drop("_text", "_items", "_scans", "_value", "_valid"))
+            .drop("_text", "_items", "_scans", "_first", "_value", "_valid"))
 
 
 def decode_messages(messages: DataFrame, keep_attribute: str | None = None,
