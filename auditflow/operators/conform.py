@@ -14,6 +14,13 @@ and the declared paths it fills with a value of the wrong kind:
 * any other kind difference is ``type_mismatch``, which outranks
   ``unknown_field``.
 
+Most records conform, and for them the member-by-member check is skipped:
+the record's structure string (``schema_of_variant``, keys sorted, list
+elements merged) is matched against a regular expression generated from the
+schema that admits only structures the check would accept. Anything else -
+unknown keys, mixed lists, strings where a BOOLEAN is declared - takes the
+full check, so the result is the same either way.
+
 Typed rows are produced by casting the VARIANT to the schema's
 ``StructType``; that cast is only applied to rows the checker accepted, for
 which it is exact (the cast alone would silently drop unknown fields).

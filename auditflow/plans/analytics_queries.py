@@ -48,13 +48,14 @@ def approx_top_projects(spark: SparkSession, folder: str, share: float = 0.01) -
     """Projects with at least ``share`` of a day's entries.
 
     Per-(day, project) counts aggregate partially on each partition, so the
-    counts are exact at the cost of one small shuffle of partial sums; the
-    day totals are a handful of rows.
+    counts are exact at the cost of one small shuffle of partial sums. The
+    day totals (one row per day) are joined back; adaptive execution
+    broadcasts them once their measured size is known.
     """
     rows = entries(spark, folder)
     counts = rows.groupBy("day", "project_id").agg(F.count("*").alias("entries_est"))
     totals = counts.groupBy("day").agg(F.sum("entries_est").alias("_n"))
-    return (counts.join(F.broadcast(totals), "day")
+    return (counts.join(totals, "day")
             .filter(F.col("entries_est") >= F.lit(share) * F.col("_n"))
             .select("day", "project_id", "entries_est"))
 
