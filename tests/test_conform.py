@@ -137,3 +137,37 @@ def test_fast_path_only_accepts_what_the_full_check_accepts(spark, folder):
     wrong = checked.filter(F.col("fast") & ((F.size("f.unknown") > 0) | (F.size("f.mismatch") > 0)))
     assert wrong.count() == 0
     assert checked.filter("fast").count() > 0
+
+
+def _as_text(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, (int, float)):
+        return str(v) if isinstance(v, int) else repr(v)
+    return v
+
+
+def _at(rec, path):
+    for key in path.split("."):
+        if not isinstance(rec, dict):
+            return None
+        rec = rec.get(key)
+    return rec
+
+
+def test_conformed_rows_values(spark, folder):
+    reasons = model.reasons(folder)
+    want = {}
+    for mid, (st, rec, _row) in model.decoded(folder).items():
+        if reasons[mid] != "accepted":
+            continue
+        values = tuple(_as_text(_at(rec, path)) for _name, path in C.FLAT_COLUMNS)
+        auth = _at(rec, "protoPayload.authorizationInfo")
+        n_auth = len(auth) if isinstance(auth, list) else None
+        granted = (sum(1 for e in auth if isinstance(e, dict) and e.get("granted") in (True, "true"))
+                   if isinstance(auth, list) else None)
+        want[mid] = values + (n_auth, granted)
+    got = {r.message_id: tuple(r)[1:] for r in C.conformed_rows(spark, folder).collect()}
+    assert got == want
