@@ -35,8 +35,10 @@ def accepted_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted messages as typed rows of the declared table (``row``)."""
     schema = tables.entries_schema(spark, folder)
     msgs = classify(decode_bodies(tables.messages(spark, folder)), schema)
-    kept = tables.distinct_then_keep(msgs.select("message_id", "publish_time", "reason", "payload"),
-                                     F.col("reason") == ACCEPTED)
+    accepted = F.col("reason") == ACCEPTED
+    rows = msgs.select("message_id", "publish_time", "reason",
+                       F.when(accepted, F.col("payload")).alias("payload"))
+    kept = tables.distinct_then_keep(rows, accepted)
     return kept.select("message_id", "publish_time", typed_row(F.col("payload"), schema).alias("row"))
 
 

@@ -31,8 +31,13 @@ def reject_rows(spark: SparkSession, folder: str) -> DataFrame:
     shared_dir(spark)
     schema = tables.entries_schema(spark, folder)
     msgs = classify(decode_bodies(tables.messages(spark, folder)), schema)
-    rows = msgs.select("message_id", "publish_time", "status", "payload", "reason", "findings")
-    kept = tables.distinct_then_keep(rows, F.col("reason").isin("unknown_field", "type_mismatch"))
+    reject = F.col("reason").isin("unknown_field", "type_mismatch")
+    # Only rejects carry their record through the de-duplicating shuffle;
+    # accepted rows travel as id and reason alone.
+    rows = msgs.select("message_id", "publish_time", "status", "reason",
+                       F.when(reject, F.col("payload")).alias("payload"),
+                       F.when(reject, F.col("findings")).alias("findings"))
+    kept = tables.distinct_then_keep(rows, reject)
     return materialize(kept, "rejects")
 
 
