@@ -90,15 +90,5 @@ def copy_attribute(payload: F.Column, attributes: F.Column, name: str, target: s
     return F.when(payload.isNotNull(), F.to_variant_object(merged))
 
 
-def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per ``message_id``.
-
-    A redelivered message repeats its row exactly, so any copy will do.
-    Callers project to the columns they need first: the shuffle then moves
-    only those columns, never whole bodies.
-    """
-    return df.dropDuplicates(["message_id"])
-
-
 def top_level_insert_id(payload) -> F.Column:
     return V.string_value(V.member(payload, "insertId"))

@@ -47,17 +47,6 @@ def entries_schema(spark: SparkSession, folder: str, destination: str = ENTRIES)
     return declared_schema(schema_fields(spark, folder), destination)
 
 
-def decoded(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
-    """Every distinct message with ``status`` and ``payload``.
-
-    Decoding runs before de-duplication: copies decode alike, and the
-    de-duplicating shuffle then carries the decoded value instead of being
-    followed by a second pass.
-    """
-    cols = ["message_id", "publish_time", "status", "payload", *extra]
-    return decode_bodies(messages(spark, folder)).select(*cols).dropDuplicates(["message_id"])
-
-
 def distinct_then_keep(rows: DataFrame, keep) -> DataFrame:
     """One row per ``message_id``, then only the rows meeting ``keep``.
 

@@ -16,13 +16,6 @@ from pyspark.sql import types as T
 
 LOG_NAME = "enriched_log"
 
-QUARANTINE = T.StructType([
-    T.StructField("message_id", T.LongType()),
-    T.StructField("publish_time", T.TimestampType()),
-    T.StructField("data", T.BinaryType()),
-    T.StructField("reason", T.StringType()),
-])
-
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one batch under ``folder/batch_id=N``, replacing an earlier
