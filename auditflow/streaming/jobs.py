@@ -86,6 +86,8 @@ def start_enrich(messages: DataFrame, log_folder: str, quarantine_folder: str, c
         dim = refresh() if refresh is not None else dimension
         out = jobs.enrich(batch, dimension=dim, distinct=False, broadcast_limit=None).persist()
         try:
+            if out.isEmpty():  # a batch that only advances the watermark
+                return
             jobs.write_log_batch(out.filter(F.col("reason") == "enriched"), log_folder, batch_id)
             write_batch(out.filter(F.col("reason") != "enriched")
                         .select("message_id", "publish_time", "data", "reason"),
@@ -105,6 +107,8 @@ def start_ingest(messages: DataFrame, schema: TableSchema, table_folder: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         out = jobs.ingest(batch, schema, distinct=False).persist()
         try:
+            if out.isEmpty():  # a batch that only advances the watermark
+                return
             write_batch(jobs.table_rows(out.filter(F.col("reason") == ACCEPTED), jobs.INGESTED),
                         table_folder, batch_id)
             write_batch(out.filter(F.col("reason") != ACCEPTED)
@@ -149,9 +153,11 @@ def start_recover(messages: DataFrame, declared: TableSchema, table_folder: str,
     spark = messages.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = _current_schema(spark, schema_log, batch_id, declared)
         out = classify(decode_bodies(batch), declared).persist()
         try:
+            if out.isEmpty():  # a batch that only advances the watermark
+                return
+            current = _current_schema(spark, schema_log, batch_id, declared)
             rejects = assign_windows(recoverable(out), "publish_time", minutes)
             rec = recover_windows(rejects, current)
             final = rec.final
