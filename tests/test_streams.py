@@ -64,3 +64,20 @@ def test_severity_stream_totals(spark, small):
 
     ok = M.decode_messages_status(spark, small).filter(F.col("status") == "ok").count()
     assert total == ok
+
+
+def test_backfills_rerun_replace_their_output(spark, small, scratch):
+    schema = tables.entries_schema(spark, small)
+    for _ in range(2):
+        from auditflow.plans import jobs
+
+        jobs.enrich_backfill(tables.messages(spark, small), tables.listing(spark, small),
+                             f"{scratch}/log", f"{scratch}/enrich_quarantine")
+        jobs.ingest_backfill(tables.messages(spark, small), schema, f"{scratch}/table",
+                             f"{scratch}/quarantine")
+    distinct = tables.messages(spark, small).select("message_id").distinct().count()
+    logged = spark.read.text(f"{scratch}/log").count()
+    held = spark.read.parquet(f"{scratch}/enrich_quarantine").count()
+    assert logged + held == distinct
+    rows = S.table_and_quarantine(spark, f"{scratch}/table", f"{scratch}/quarantine")
+    assert rows.count() == rows.select("message_id").distinct().count() == distinct
