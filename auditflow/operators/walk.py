@@ -28,19 +28,23 @@ SHAPE_NODE = "struct<parts:array<string>,alevel:int,kind:string>"
 LEAF_NODE = "struct<path:string,value_json:string>"
 
 
-def nesting_depth(df: DataFrame, payload: str = "payload") -> int:
-    """Deepest container nesting over all documents (0 for scalars).
-
-    Counted on the document's type summary after removing quoted names, so
-    keys holding angle brackets do not count.
-    """
+def depth_sql(payload: str = "payload") -> str:
+    """SQL for one document's container nesting (0 for scalars), counted on
+    its type summary after removing quoted names, so keys holding angle
+    brackets do not count."""
     summary = (f"regexp_replace(regexp_replace(schema_of_variant(`{payload}`), "
                r"'`([^`]|``)*`', ''), '[^<>]', '')")
-    depth = (f"aggregate(split({summary}, ''), named_struct('d', 0, 'm', 0), "
-             "(a, c) -> named_struct('d', a.d + CASE c WHEN '<' THEN 1 WHEN '>' THEN -1 ELSE 0 END, "
-             "'m', greatest(a.m, a.d + CASE c WHEN '<' THEN 1 WHEN '>' THEN -1 ELSE 0 END)), "
-             "a -> a.m)")
-    row = df.filter(F.col(payload).isNotNull()).agg(F.max(F.expr(depth)).alias("d")).first()
+    return (f"aggregate(split({summary}, ''), named_struct('d', 0, 'm', 0), "
+            "(a, c) -> named_struct('d', a.d + CASE c WHEN '<' THEN 1 WHEN '>' THEN -1 ELSE 0 END, "
+            "'m', greatest(a.m, a.d + CASE c WHEN '<' THEN 1 WHEN '>' THEN -1 ELSE 0 END)), "
+            "a -> a.m)")
+
+
+def nesting_depth(df: DataFrame, payload: str = "payload") -> int:
+    """Deepest container nesting over all documents (0 for scalars). A
+    stored ``_depth`` column (see ``depth_sql``) is used when present."""
+    depth = F.col("_depth") if "_depth" in df.columns else F.expr(depth_sql(payload))
+    row = df.filter(F.col(payload).isNotNull()).agg(F.max(depth).alias("d")).first()
     return int(row.d or 0)
 
 

@@ -13,7 +13,7 @@ from auditflow.operators.conform import ACCEPTED, classify, classify_by_destinat
 from auditflow.operators.decode import decode_bodies
 from auditflow.operators.evolve import evolve
 from auditflow.operators.infer import CONFLICT, infer_paths
-from auditflow.operators.walk import leaf_nodes
+from auditflow.operators.walk import depth_sql, leaf_nodes
 from auditflow.operators.windows import assign_windows
 from auditflow.plans import jobs, tables
 from auditflow.plans.recover import (RECOVERED, recover_batch, recover_by_destination,
@@ -36,7 +36,8 @@ def reject_rows(spark: SparkSession, folder: str) -> DataFrame:
     # accepted rows travel as id and reason alone.
     rows = msgs.select("message_id", "publish_time", "status", "reason",
                        F.when(reject, F.col("payload")).alias("payload"),
-                       F.when(reject, F.col("findings")).alias("findings"))
+                       F.when(reject, F.col("findings")).alias("findings"),
+                       F.when(reject, F.expr(depth_sql("payload"))).alias("_depth"))
     kept = tables.distinct_then_keep(rows, reject)
     return materialize(kept, "rejects")
 
