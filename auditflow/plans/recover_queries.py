@@ -23,13 +23,13 @@ from auditflow.sources.sinks import read_log
 from auditflow.session import materialize, run_folder, shared_dir
 
 
-def reject_rows(spark: SparkSession, folder: str) -> DataFrame:
+def reject_rows(spark: SparkSession, folder: str, schema=None) -> DataFrame:
     """Distinct rejects (unknown_field or type_mismatch) with payload and
     findings, written once to the shared folder: inference, evolution and
     re-checks all read them. Raw bodies are left out; nothing here needs
     them."""
     shared_dir(spark)
-    schema = tables.entries_schema(spark, folder)
+    schema = schema or tables.entries_schema(spark, folder)
     msgs = classify(decode_bodies(tables.messages(spark, folder)), schema)
     reject = F.col("reason").isin("unknown_field", "type_mismatch")
     # Only rejects carry their record through the de-duplicating shuffle;
@@ -43,8 +43,8 @@ def reject_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _inferred(spark: SparkSession, folder: str):
-    rejects = reject_rows(spark, folder)
     declared = tables.entries_schema(spark, folder)
+    rejects = reject_rows(spark, folder, declared)
     stats = shape_summary(rejects, "message_id")
     inferred = infer_paths(stats, {f.parts for f in declared.flat()})
     return rejects, declared, inferred
@@ -182,9 +182,9 @@ def replay_failed_inserts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _windowed(spark: SparkSession, folder: str, minutes: float = 0.1):
-    rejects = reject_rows(spark, folder)
-    windowed = materialize(assign_windows(rejects, "publish_time", minutes), "windowed_rejects")
     declared = tables.entries_schema(spark, folder)
+    rejects = reject_rows(spark, folder, declared)
+    windowed = materialize(assign_windows(rejects, "publish_time", minutes), "windowed_rejects")
     return recover_windows(windowed, declared)
 
 
