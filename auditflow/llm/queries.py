@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from auditflow.llm import token_counts
+from auditflow.llm import fragments, nearest, packing, records, token_counts, warc
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -19,3 +20,32 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each document, and where a 1024-token sequence would end."""
     return token_counts.count_tokens(_table(spark, folder, "documents"), BYTE_VOCABULARY,
                                      budget=SEQUENCE_TOKENS)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Five nearest vectors of every fiftieth one, among all vectors."""
+    return nearest.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids and of the text they decode to."""
+    return fragments.encode_texts(_table(spark, folder, "documents"), WORD_VOCABULARY,
+                                  outputs=("ids_sha256", "decoded_sha256"))
+
+
+def token_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token records; place, size and checksum of each
+    as read back from the files."""
+    index = records.write_records(_table(spark, folder, "documents"), BYTE_VOCABULARY, end_id=0)
+    return records.read_records(index, keep_ids=False)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, each payload once; what the archives hold of each."""
+    return warc.read_archives(warc.write_archives(_table(spark, folder, "pages")), keep=())
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of each document's pieces in sequences of 1024 tokens."""
+    return packing.pack_documents(_table(spark, folder, "documents"), BYTE_VOCABULARY, end_id=2,
+                                  capacity=SEQUENCE_TOKENS)
