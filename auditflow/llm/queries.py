@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditflow.llm import fragments, nearest, packing, records, token_counts, warc
+from auditflow.llm import fragments, near_duplicates, nearest, packing, records, token_counts, warc
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -49,3 +49,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of each document's pieces in sequences of 1024 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"), BYTE_VOCABULARY, end_id=2,
                                   capacity=SEQUENCE_TOKENS)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), length=3, percent=85)
