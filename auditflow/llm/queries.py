@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditflow.llm import fragments, near_duplicates, nearest, packing, records, token_counts, warc
+from auditflow.llm import fragments, near_duplicates, nearest, packing, records, repeated_passages, token_counts, warc
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -54,3 +54,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), length=3, percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without 20-word passages that occur
+    earlier."""
+    return repeated_passages.kept_words(_table(spark, folder, "documents"), window=20)
