@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditflow.llm import fragments, near_duplicates, nearest, packing, records, repeated_passages, token_counts, warc
+from auditflow.llm import (
+    fragments,
+    language_model,
+    near_duplicates,
+    nearest,
+    packing,
+    quality_rules,
+    records,
+    repeated_passages,
+    token_counts,
+    warc,
+)
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -60,3 +71,14 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document without 20-word passages that occur
     earlier."""
     return repeated_passages.kept_words(_table(spark, folder, "documents"), window=20)
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document, a seventh of them held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.score_texts(_table(spark, folder, "documents"), held_out)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of each document and whether the quality rules keep it."""
+    return quality_rules.assess(_table(spark, folder, "documents"))
