@@ -21,25 +21,14 @@ import regex
 from pyspark.sql import DataFrame
 
 from auditflow.llm.memo import Memo
-from auditflow.llm.vocabulary import share_vocabulary
+from auditflow.llm.vocabulary import PIECES, byte_symbols, share_vocabulary
 
-# How a byte-level tokenizer splits text before it merges bytes.
-_PIECES = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _BLANKS = regex.compile(r"\s+")
 # A fragment ends where a space follows a non-blank character.
 _RUN = regex.compile(r"\s ")
 _CUT = regex.compile(r"(?<=\S)(?= )")
 
 
-def byte_symbols() -> dict[str, int]:
-    """The printable character that stands for each byte in byte-level
-    vocabularies: itself where printable, else the next one from U+0100."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [byte for byte in range(256) if byte not in shown]
-    return {chr(byte): byte for byte in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 class PrefixCounter:
     """Token counts of all prefixes under a byte-level BPE tokenizer file."""
 
@@ -144,9 +133,9 @@ class PrefixCounter:
     def _fragment_steps(self, text: str) -> bytes:
         """Change of the token count with each character of a fragment."""
         if "'" not in text and not _BLANKS.search(text, 1) and not text.isspace():
-            return b"".join(map(self.piece_steps.__getitem__, _PIECES.findall(text)))
+            return b"".join(map(self.piece_steps.__getitem__, PIECES.findall(text)))
         counts = [0] * (len(text) + 1)
-        for match in _PIECES.finditer(text):
+        for match in PIECES.finditer(text):
             begin, end = match.span()
             piece = match.group()
             base = counts[begin]

@@ -14,6 +14,7 @@ import re
 from array import array
 from functools import lru_cache
 
+import regex
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -23,6 +24,11 @@ from auditflow.llm.memo import Memo
 # span it. \s covers all that the tokenizers count as white space.
 _SPANNED = re.compile(r"\s (?:\s|\Z)")
 _CUT = re.compile(r"(?<=\S) ")
+# How a byte-level tokenizer splits text before it merges bytes.
+PIECES = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Characters below this one have the same classes in all versions of Unicode.
+_SETTLED = "\u0250"
 
 
 def vocabulary_text(name: str, folder: str | None = None) -> str:
@@ -37,6 +43,14 @@ def share_vocabulary(spark: SparkSession, name: str, folder: str | None = None):
     return spark.sparkContext.broadcast(vocabulary_text(name, folder))
 
 
+def byte_symbols() -> dict[str, int]:
+    """The printable character that stands for each byte in byte-level
+    vocabularies: itself where printable, else the next one from U+0100."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [byte for byte in range(256) if byte not in shown]
+    return {chr(byte): byte for byte in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
 class FragmentEncoder:
     """Encode texts to little-endian unsigned 32-bit ids.
 
@@ -54,11 +68,23 @@ class FragmentEncoder:
         self.by_fragment = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
                             and not before.get("add_prefix_space") and not parts.get("normalizer"))
         self.added = [token["content"] for token in parts.get("added_tokens", ())]
-        self.after_space = Memo(lambda fragment: self.whole(" " + fragment))
+        self.after_space = Memo(lambda fragment: self._fragment(" " + fragment))
+        self.symbols = {byte: symbol for symbol, byte in byte_symbols().items()}
+        self.merged = Memo(self._piece)
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _piece(self, piece: str) -> bytes:
+        symbols = piece.encode().decode("latin-1").translate(self.symbols)
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(symbols)]).tobytes()
+
+    def _fragment(self, text: str) -> bytes:
+        """Merging piece by piece skips what the library does around it."""
+        if max(text) < _SETTLED:
+            return b"".join(map(self.merged.__getitem__, PIECES.findall(text)))
+        return self.whole(text)
+
     def encode(self, text: str) -> bytes:
         if not self.by_fragment or any(token in text for token in self.added):
             return self.whole(text)
