@@ -118,7 +118,10 @@ def unknown_field_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 def type_mismatch_paths(spark: SparkSession, folder: str) -> DataFrame:
     out = classified(spark, folder).filter(F.col("findings").isNotNull())
-    pairs = out.select("message_id", F.explode("findings.mismatch").alias("m"))
+    # JSON has one kind of number; a message counts once per path and kind.
+    kinds = F.array_distinct(F.transform("findings.mismatch", lambda m: F.struct(
+        m["path"].alias("path"), F.when(m["kind"] == "integer", "number").otherwise(m["kind"]).alias("kind"))))
+    pairs = out.select("message_id", F.explode(kinds).alias("m"))
     return (pairs.groupBy(F.col("m.path").alias("path"), F.col("m.kind").alias("found_kind"))
             .agg(F.count("*").alias("messages")))
 

@@ -25,7 +25,7 @@ from auditflow.operators.labels import (FOUND, enriched_labels, extract_labels,
 from auditflow.plans.recover import RECOVERED, recover_batch, recoverable
 from auditflow.session import materialize
 from auditflow.sources.schemas import TableSchema
-from auditflow.sources.sinks import log_entries, read_batches, write_batch
+from auditflow.sources.sinks import RECOVERIES, input_batch, log_entries, read_batches, write_batch
 
 ID = "__message_id"
 ORIGIN = "__origin"
@@ -70,10 +70,13 @@ def enrich(messages: DataFrame, listing: DataFrame | None = None,
 
 
 def enrich_backfill(messages: DataFrame, listing: DataFrame, log_folder: str,
-                    quarantine_folder: str, batch_id: int = 0,
+                    quarantine_folder: str, batch_id: int | None = None,
                     broadcast_limit: int | None = DEFAULT_BROADCAST_LIMIT) -> None:
     """Write enriched records to the log folder and failures (message id,
-    raw body, reason) to the quarantine, each as batch ``batch_id``."""
+    raw body, reason) to the quarantine, each as batch ``batch_id``. Without
+    a number each input has its own batch: others stay, and a repeated run
+    adds nothing."""
+    batch_id = input_batch(messages) if batch_id is None else batch_id
     out = enrich(messages, listing, broadcast_limit=broadcast_limit)
     out = materialize(out, "enriched")  # both sinks read it once
     write_log_batch(out.filter(F.col("reason") == "enriched"), log_folder, batch_id)
@@ -104,9 +107,11 @@ def table_rows(rows: DataFrame, origin: str) -> DataFrame:
 
 
 def ingest_backfill(messages: DataFrame, schema: TableSchema, table_folder: str,
-                    quarantine_folder: str, batch_id: int = 0) -> None:
+                    quarantine_folder: str, batch_id: int | None = None) -> None:
     """Append accepted rows to the typed table, everything else to the
-    quarantine with raw body and reason; refused rows are never retried."""
+    quarantine with raw body and reason; refused rows are never retried.
+    Batches are numbered as in ``enrich_backfill``."""
+    batch_id = input_batch(messages) if batch_id is None else batch_id
     out = materialize(ingest(messages, schema), "ingested")
     write_batch(table_rows(out.filter(F.col("reason") == ACCEPTED), INGESTED), table_folder,
                 batch_id)
@@ -126,15 +131,18 @@ def released_folder(quarantine_folder: str) -> str:
     return f"{quarantine_folder.rstrip('/')}_released"
 
 
-def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantined rows not yet released by a recovery."""
+def read_quarantine(spark: SparkSession, folder: str, but_batch: int | None = None) -> DataFrame:
+    """Quarantined rows not yet released by a recovery other than
+    ``but_batch``."""
     rows = spark.read.parquet(folder)
     try:
-        released = spark.read.parquet(released_folder(folder)).select("message_id")
+        released = spark.read.parquet(released_folder(folder))
     except Exception as err:  # no recovery has released anything yet
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         return rows
+    if but_batch is not None:
+        released = released.where(F.col("batch_id") != but_batch)
     return rows.join(released, "message_id", "left_anti")
 
 
@@ -148,9 +156,11 @@ class QuarantineRecovery:
 def recover_quarantine(spark: SparkSession, table_folder: str, quarantine_folder: str,
                        declared: TableSchema, batch_id: int, report_folder: str) -> QuarantineRecovery:
     """Infer over all quarantined rejects at once, evolve the declared
-    schema, append the rows that now fit as table batch ``batch_id``,
-    release them from the quarantine and write a load report."""
-    held = recoverable(read_quarantine(spark, quarantine_folder))
+    schema, append the rows that now fit, release them from the quarantine
+    and write a load report. Running recovery ``batch_id`` again starts from
+    what it found the first time, so it replaces its own output."""
+    batch_id += RECOVERIES
+    held = recoverable(read_quarantine(spark, quarantine_folder, but_batch=batch_id))
     rejects = materialize(classify(decode_bodies(held), declared), "quarantine_rejects")
     rec = recover_batch(rejects, declared)
     outcomes = materialize(rec.outcomes, "recovery_outcomes")

@@ -16,6 +16,18 @@ from pyspark.sql import types as T
 
 LOG_NAME = "enriched_log"
 
+# Streams count their batches from 0. Batches of stored input and of
+# recoveries have numbers of their own above these.
+RECOVERIES = 1 << 61
+STORED_INPUTS = 1 << 62
+
+
+def input_batch(messages: DataFrame) -> int:
+    """Batch number of a stored input, from its message ids: another input
+    gets another batch, and the same input replaces its own."""
+    ids = F.xxhash64(F.bit_xor(F.xxhash64("message_id")), F.count("*"))
+    return STORED_INPUTS | messages.agg(ids).first()[0] & (STORED_INPUTS - 1)
+
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one batch under ``folder/batch_id=N``, replacing an earlier

@@ -1,9 +1,8 @@
 """Structured Streaming versions of the jobs.
 
 Every job reads messages under the envelope schema, drops redelivered
-copies with state keyed by ``message_id`` (kept for ``horizon`` of arrival
-time, so late publish times are never dropped), and hands each micro-batch
-to the same batch operators through ``foreachBatch``. Each micro-batch is
+copies with state keyed by ``message_id`` (kept for good, so that no
+redelivery comes too late), and hands each micro-batch to the same batch operators through ``foreachBatch``. Each micro-batch is
 written as its own ``batch_id=N`` folder with overwrite, and the checkpoint
 records which batches finished: a batch replayed after a failure or restart
 replaces its own output, so nothing is lost or written twice.
@@ -28,25 +27,16 @@ from auditflow.operators.decode import decode_bodies, top_level_insert_id
 from auditflow.operators.dimension import (DEFAULT_BROADCAST_LIMIT, dimension_bytes,
                                            latest_projects)
 from auditflow.operators.labels import lookup_key
-from auditflow.operators.windows import assign_windows, stamp_arrival
+from auditflow.operators.windows import assign_windows
 from auditflow.plans import jobs
 from auditflow.plans.recover import RECOVERED, recover_windows, recoverable
 from auditflow.sources.schemas import TableSchema
 from auditflow.sources.sinks import write_batch
 
-# How long a message id is remembered to drop redelivered copies. Queues
-# redeliver within their acknowledgement deadline, far below a day; a longer
-# horizon only grows the state store.
-DEFAULT_HORIZON = "1 day"
-
-
-def distinct_stream(messages: DataFrame, horizon: str = DEFAULT_HORIZON) -> DataFrame:
-    """Drop redelivered copies of a message within ``horizon`` of its first
-    arrival. The watermark runs on the arrival stamp, so a message whose
-    publish time is hours behind is never treated as late."""
-    return (stamp_arrival(messages).withWatermark("arrival_ts", horizon)
-            .dropDuplicatesWithinWatermark(["message_id"])
-            .select("message_id", "publish_time", "data"))
+def distinct_stream(messages: DataFrame) -> DataFrame:
+    """Drop redelivered copies of a message, however late they come. Every
+    message id stays in the state store, which keeps it on disk."""
+    return messages.dropDuplicates(["message_id"]).select("message_id", "publish_time", "data")
 
 
 def _start(stream: DataFrame, handle: Callable, checkpoint: str,
@@ -74,8 +64,7 @@ def snapshot_dimension(listing: DataFrame, folder: str,
 
 def start_enrich(messages: DataFrame, log_folder: str, quarantine_folder: str, checkpoint: str,
                  dimension: DataFrame | None = None,
-                 refresh: Callable[[], DataFrame] | None = None,
-                 horizon: str = DEFAULT_HORIZON, **trigger) -> StreamingQuery:
+                 refresh: Callable[[], DataFrame] | None = None, **trigger) -> StreamingQuery:
     """Streaming enrichment. The dimension is either a fixed snapshot
     (``dimension``) or re-read for every micro-batch (``refresh``), so that
     label changes apply from the next batch on."""
@@ -95,11 +84,11 @@ def start_enrich(messages: DataFrame, log_folder: str, quarantine_folder: str, c
         finally:
             out.unpersist()
 
-    return _start(distinct_stream(messages, horizon), handle, checkpoint, **trigger)
+    return _start(distinct_stream(messages), handle, checkpoint, **trigger)
 
 
 def start_ingest(messages: DataFrame, schema: TableSchema, table_folder: str,
-                 quarantine_folder: str, checkpoint: str, horizon: str = DEFAULT_HORIZON,
+                 quarantine_folder: str, checkpoint: str,
                  **trigger) -> StreamingQuery:
     """Streaming ingestion under a schema taken once at start: accepted rows
     to the typed table, all others to the quarantine; never retried."""
@@ -117,7 +106,7 @@ def start_ingest(messages: DataFrame, schema: TableSchema, table_folder: str,
         finally:
             out.unpersist()
 
-    return _start(distinct_stream(messages, horizon), handle, checkpoint, **trigger)
+    return _start(distinct_stream(messages), handle, checkpoint, **trigger)
 
 
 def _current_schema(spark: SparkSession, schema_log: str, batch_id: int,
@@ -139,7 +128,7 @@ def _current_schema(spark: SparkSession, schema_log: str, batch_id: int,
 
 def start_recover(messages: DataFrame, declared: TableSchema, table_folder: str,
                   quarantine_folder: str, report_folder: str, schema_log: str, checkpoint: str,
-                  minutes: float = 0.1, horizon: str = DEFAULT_HORIZON,
+                  minutes: float = 0.1,
                   **trigger) -> StreamingQuery:
     """Streaming ingestion with recovery: within each micro-batch the
     rejects are grouped in arrival windows (``publish_time`` stands for
@@ -194,7 +183,7 @@ def start_recover(messages: DataFrame, declared: TableSchema, table_folder: str,
         finally:
             out.unpersist()
 
-    return _start(distinct_stream(messages, horizon), handle, checkpoint, **trigger)
+    return _start(distinct_stream(messages), handle, checkpoint, **trigger)
 
 
 def start_dedupe_entries(messages: DataFrame, out_folder: str, checkpoint: str,
@@ -218,8 +207,7 @@ def start_dedupe_entries(messages: DataFrame, out_folder: str, checkpoint: str,
     return _start(keyed, handle, checkpoint, **trigger)
 
 
-def start_severity_by_hour(messages: DataFrame, out_folder: str, checkpoint: str,
-                           horizon: str = DEFAULT_HORIZON, **trigger) -> StreamingQuery:
+def start_severity_by_hour(messages: DataFrame, out_folder: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Count distinct entries per publish hour, project and severity.
 
     Each micro-batch writes its own partial counts (``batch_id=N``) and
@@ -227,7 +215,7 @@ def start_severity_by_hour(messages: DataFrame, out_folder: str, checkpoint: str
     published hours ago simply adds to its own hour in a later batch - and
     no aggregation state grows with the number of hours seen.
     """
-    distinct = distinct_stream(messages, horizon)
+    distinct = distinct_stream(messages)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_bodies(batch)

@@ -46,7 +46,8 @@ def test_unknown_field_paths(spark, folder):
 def test_type_mismatch_paths(spark, folder):
     want = Counter()
     for _unknown, mismatch, _row in _model_findings(folder).values():
-        for pair in mismatch:
+        # A whole number is a number, and a message counts once per kind.
+        for pair in {(path, "number" if kind == "integer" else kind) for path, kind in mismatch}:
             want[pair] += 1
     got = {(r.path, r.found_kind): r.messages for r in C.type_mismatch_paths(spark, folder).collect()}
     assert got == dict(want)
