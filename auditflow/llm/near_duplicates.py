@@ -189,12 +189,13 @@ def _anchors(compared: DataFrame) -> DataFrame:
         "id", "near.*")
 
 
-def _still_apart(members: DataFrame, rows: int, least: list[int], farthest: float, block: int = 1024) -> DataFrame:
+def _still_apart(members: DataFrame, details: DataFrame, rows: int, least: list[int], farthest: float, block: int = 1024) -> DataFrame:
     """Pairs in the same bucket but different components that stay possible.
 
     The distance of shingle sets obeys the triangle inequality: two documents
     whose distances to a common anchor differ by more than ``farthest`` are
-    farther apart than that, and need no comparison.
+    farther apart than that, and need no comparison. ``details`` (signature,
+    anchor and distance of each id) join only the rows of mixed buckets.
 
     A bucket's largest component need not be compared with itself. All others
     are dealt into blocks that meet every block of the bucket, so no task
@@ -206,7 +207,7 @@ def _still_apart(members: DataFrame, rows: int, least: list[int], farthest: floa
         F.max(F.struct("n", "component")).alias("main")).where("n_parts > 1").select(
         "bucket", F.col("main.component").alias("main"), F.ceil(F.col("n_all") / block).cast("int").alias("n_blocks"),
         F.ceil((F.col("n_all") - F.col("main.n")) / block).cast("int").alias("n_other_blocks"))
-    dealt = members.join(mixed, "bucket").withColumn("deal", F.xxhash64("id"))
+    dealt = members.join(mixed, "bucket").join(details, "id").withColumn("deal", F.xxhash64("id"))
     own = lambda n: F.pmod("deal", F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     columns = ["band", "id", "component", "signature", "anchor", "distance"]
@@ -287,10 +288,11 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, miss: f
     members = reps.select("id", F.col("id").alias("component"), bands)
     compared = materialize(_compared(_likely(_with_leaders(members), reps, least), texts, length), "compared")
     labels = components(compared.where(linked))
-    members = _labelled(reps, labels).join(_anchors(compared), "id", "left").select(
-        "id", "component", "signature", F.coalesce("anchor", "id").alias("anchor"),
-        F.coalesce("distance", F.lit(0.0)).alias("distance"), bands)
-    apart = _still_apart(members, rows, least, 1 - similarity + 1e-9)
+    members = _labelled(reps, labels).select("id", "component", bands)
+    details = reps.join(_anchors(compared), "id", "left").select(
+        "id", "signature", F.coalesce("anchor", "id").alias("anchor"),
+        F.coalesce("distance", F.lit(0.0)).alias("distance"))
+    apart = _still_apart(members, details, rows, least, 1 - similarity + 1e-9)
     labels = _joined(labels, _compared(apart, texts, length).where(linked))
     joined = _labelled(classes.select("digest", "id"), labels).select("digest", "component")
     return sketches.join(joined, "digest", "left").select(
