@@ -6,6 +6,9 @@ signatures are compared batch by batch; a pair is dropped as soon as the
 posterior chance that it is similar enough falls below the chosen miss rate.
 Survivors are compared on their full shingle sets.
 
+A signature keeps one byte of each minimum. Unequal minima then agree once in
+256 times, which adds a few candidates and loses none.
+
 Groups of copies may be very large, so pairs within a group are not listed.
 Equal shingle sets form one class first. Then each band's classes are
 compared with their smallest id, and only classes that this leaves apart are
@@ -54,13 +57,13 @@ def _factors() -> np.ndarray:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """Minimum of each hash function over a set."""
+    """One byte of the minimum of each hash function over a set."""
     low, high = shingles.astype(np.uint32), (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(HASHES, 0xFFFFFFFF, np.uint32)
     for begin in range(0, len(shingles), 1024):
         part = slice(begin, begin + 1024)
         least = np.minimum(least, (_factors()[0] * low[part] + _factors()[1] * high[part]).min(1))
-    return least
+    return (least * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
 
 
 def band_rows(similarity: float, miss: float) -> int:
@@ -111,7 +114,7 @@ def sketch(docs: DataFrame, length: int, id_col: str, text_col: str) -> DataFram
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, HASHES)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, HASHES)
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame, least: list[int]) -> DataFrame:
@@ -281,7 +284,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, miss: f
         "digest", "first.*"), "classes")
     reps = classes.groupBy("id").agg(F.first("signature").alias("signature"))
     bands = F.posexplode(F.array(*[
-        F.xxhash64(F.lit(band), F.substring("signature", 1 + 4 * rows * band, 4 * rows))
+        F.xxhash64(F.lit(band), F.substring("signature", 1 + rows * band, rows))
         for band in range(HASHES // rows)])).alias("band", "bucket")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     linked = F.col("common") * 100 >= F.col("total") * percent
