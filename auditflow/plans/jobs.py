@@ -25,7 +25,8 @@ from auditflow.operators.labels import (FOUND, enriched_labels, extract_labels,
 from auditflow.plans.recover import RECOVERED, recover_batch, recoverable
 from auditflow.session import materialize
 from auditflow.sources.schemas import TableSchema
-from auditflow.sources.sinks import RECOVERIES, input_batch, log_entries, read_batches, write_batch
+from auditflow.sources.sinks import (RECOVERIES, input_batch, log_entries, read_batches,
+                                     stored_schema, write_batch, write_schema)
 
 ID = "__message_id"
 ORIGIN = "__origin"
@@ -146,6 +147,10 @@ def read_quarantine(spark: SparkSession, folder: str, but_batch: int | None = No
     return rows.join(released, "message_id", "left_anti")
 
 
+def schema_folder(table_folder: str) -> str:
+    return f"{table_folder.rstrip('/')}_schema"
+
+
 @dataclass
 class QuarantineRecovery:
     schema: TableSchema
@@ -155,16 +160,20 @@ class QuarantineRecovery:
 
 def recover_quarantine(spark: SparkSession, table_folder: str, quarantine_folder: str,
                        declared: TableSchema, batch_id: int, report_folder: str) -> QuarantineRecovery:
-    """Infer over all quarantined rejects at once, evolve the declared
-    schema, append the rows that now fit, release them from the quarantine
-    and write a load report. Running recovery ``batch_id`` again starts from
+    """Infer over all quarantined rejects at once, extend the table's schema,
+    append the rows that now fit, release them from the quarantine and write
+    a load report. The schema is stored beside the table and the next recovery
+    starts from it, so a field never changes its type; ``declared`` is that of
+    a table no recovery has extended. Running recovery ``batch_id`` again starts from
     what it found the first time, so it replaces its own output."""
     batch_id += RECOVERIES
     held = recoverable(read_quarantine(spark, quarantine_folder, but_batch=batch_id))
-    rejects = materialize(classify(decode_bodies(held), declared), "quarantine_rejects")
-    rec = recover_batch(rejects, declared)
+    current = stored_schema(spark, schema_folder(table_folder), declared, but_batch=batch_id)
+    rejects = materialize(classify(decode_bodies(held), current), "quarantine_rejects")
+    rec = recover_batch(rejects, current)
     outcomes = materialize(rec.outcomes, "recovery_outcomes")
     loaded = outcomes.filter(F.col("outcome") == RECOVERED)
+    write_schema(spark, rec.evolution.schema, schema_folder(table_folder), batch_id)
     write_batch(table_rows(loaded, RECOVERED), table_folder, batch_id)
     write_batch(loaded.select("message_id"), released_folder(quarantine_folder), batch_id)
     report = outcomes.agg(
@@ -176,5 +185,33 @@ def recover_quarantine(spark: SparkSession, table_folder: str, quarantine_folder
     return QuarantineRecovery(rec.evolution.schema, outcomes, spark.read.parquet(report_folder))
 
 
-__all__ = ["enrich", "enrich_backfill", "ingest", "ingest_backfill", "read_table", "read_quarantine",
+def enrich_and_load(messages: DataFrame, listing: DataFrame, declared: TableSchema, log_folder: str,
+                    table_folder: str, quarantine_folder: str) -> TableSchema:
+    """Enrich ``messages``, write the enriched records to the log and append
+    them to the typed table. Records with fields that the table lacks extend
+    its schema, which is stored and returned. What cannot be enriched or still
+    does not fit goes to the quarantine, with raw body and reason. Batches are
+    numbered as in ``enrich_backfill``."""
+    spark, batch_id = messages.sparkSession, input_batch(messages)
+    current = stored_schema(spark, schema_folder(table_folder), declared, but_batch=batch_id)
+    out = materialize(enrich(messages, listing), "enriched")
+    enriched = out.filter(F.col("reason") == "enriched").drop("reason")
+    write_log_batch(enriched, log_folder, batch_id)
+    checked = materialize(classify(enriched.withColumn("status", F.lit(V.OK)), current), "enriched_checked")
+    rec = recover_batch(recoverable(checked), current, keep=("publish_time", "data"))
+    schema, outcomes = rec.evolution.schema, materialize(rec.outcomes, "recovery_outcomes")
+    fits = checked.filter(F.col("reason") == ACCEPTED).select(
+        "message_id", typed_row(F.col("payload"), schema).alias("row"))
+    recovered = F.col("outcome") == RECOVERED
+    write_schema(spark, schema, schema_folder(table_folder), batch_id)
+    write_batch(table_rows(fits, INGESTED).unionByName(table_rows(outcomes.filter(recovered), RECOVERED)),
+                table_folder, batch_id)
+    held = ["message_id", "publish_time", "data"]
+    write_batch(out.filter(F.col("reason") != "enriched").select(*held, "reason").unionByName(
+        outcomes.filter(~recovered).select(*held, F.col("final_reason").alias("reason"))),
+        quarantine_folder, batch_id)
+    return schema
+
+
+__all__ = ["enrich", "enrich_and_load", "enrich_backfill", "ingest", "ingest_backfill", "read_table", "read_quarantine",
            "recover_quarantine", "table_rows", "distinct_envelopes", "write_log_batch"]

@@ -67,7 +67,7 @@ def _parts(path: str) -> tuple:
 
 
 def _outcome(orig: Column, now: Column) -> tuple:
-    ok = (orig == UNKNOWN_FIELD) & (now == ACCEPTED)
+    ok = orig.isin(UNKNOWN_FIELD, ACCEPTED) & (now == ACCEPTED)
     outcome = F.when(ok, RECOVERED).otherwise(STILL_QUARANTINED)
     reason = (F.when(ok, F.lit(None).cast("string"))
               .when(orig == TYPE_MISMATCH, TYPE_MISMATCH).otherwise(CONFLICT_REASON))

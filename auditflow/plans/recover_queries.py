@@ -9,14 +9,15 @@ from pyspark.sql import types as T
 
 from auditflow.functions import variants as V
 from auditflow.functions.times import utc_day
-from auditflow.operators.conform import ACCEPTED, classify, classify_by_destination, leaf_fill
+from auditflow.operators.conform import (ACCEPTED, TYPE_MISMATCH, classify,
+                                         classify_by_destination, leaf_fill)
 from auditflow.operators.decode import decode_bodies
 from auditflow.operators.evolve import evolve
 from auditflow.operators.infer import CONFLICT, infer_paths
 from auditflow.operators.walk import depth_sql, leaf_nodes
 from auditflow.operators.windows import assign_windows
 from auditflow.plans import jobs, tables
-from auditflow.plans.recover import (RECOVERED, recover_batch, recover_by_destination,
+from auditflow.plans.recover import (CONFLICT_REASON, RECOVERED, recover_by_destination,
                                      recover_windows, recoverable, refused_summary, shape_summary)
 from auditflow.sources.schemas import declared_schemas
 from auditflow.sources.sinks import read_log
@@ -231,32 +232,26 @@ def enriched_log_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_ingest_recover(spark: SparkSession, folder: str) -> DataFrame:
-    """Enriched records ingested as one batch with recovery."""
-    shared_dir(spark)
-    declared = tables.entries_schema(spark, folder)
-    out = jobs.enrich(tables.messages(spark, folder), tables.listing(spark, folder))
-    enriched = out.filter(F.col("reason") == "enriched").select(
-        "message_id", "publish_time", F.lit(V.OK).alias("status"), "payload")
-    checked = materialize(classify(enriched, declared), "enriched_checked")
-    accepted = checked.filter(F.col("reason") == ACCEPTED).select(
-        "message_id", F.lit("loaded").alias("outcome"), F.lit(None).cast("string").alias("reason"),
-        F.try_variant_get("payload", "$.resource.labels.env", "string").alias("env"),
-        F.try_variant_get("payload", "$.resource.labels.seal_id", "string").alias("seal_id"))
-    rec = recover_batch(recoverable(checked), declared)
-    has = {f.parts for f in rec.evolution.schema.flat()}
+    """Enrich all messages, log the enriched records and load them into the
+    typed table, extended by the fields that rejects need; one row per record
+    with its outcome and two of its labels, as read back from the table and
+    the quarantine."""
+    base = run_folder(spark, "enrich_ingest_recover")
+    schema = jobs.enrich_and_load(tables.messages(spark, folder), tables.listing(spark, folder),
+                                  tables.entries_schema(spark, folder), f"{base}/log", f"{base}/table",
+                                  f"{base}/quarantine")
 
     def label(name):
-        if ("resource", "labels", name) in has:
-            return F.col(f"row.resource.labels.`{name}`")
-        return F.lit(None).cast("string")
-
-    recovered = rec.outcomes.select(
-        "message_id",
-        F.when(F.col("outcome") == RECOVERED, "loaded").otherwise("quarantined").alias("outcome"),
-        F.col("final_reason").alias("reason"),
-        label("env").alias("env"), label("seal_id").alias("seal_id"))
-    return accepted.unionByName(recovered)
-
+        known = schema.find(("resource", "labels", name))
+        return (F.col(f"resource.labels.`{name}`") if known else F.lit(None).cast("string")).alias(name)
+
+    loaded = jobs.read_table(spark, f"{base}/table", schema).select(
+        F.col(jobs.ID).alias("message_id"), F.lit("loaded").alias("outcome"),
+        F.lit(None).cast("string").alias("reason"), label("env"), label("seal_id"))
+    held = spark.read.parquet(f"{base}/quarantine").where(F.col("reason").isin(CONFLICT_REASON, TYPE_MISMATCH))
+    return loaded.unionByName(held.select(
+        "message_id", F.lit("quarantined").alias("outcome"), "reason",
+        F.lit(None).cast("string").alias("env"), F.lit(None).cast("string").alias("seal_id")))
 
 
 def quarantine_backlog(spark: SparkSession, folder: str) -> DataFrame:

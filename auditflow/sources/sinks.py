@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from auditflow.sources.schemas import TableSchema
+
 LOG_NAME = "enriched_log"
 
 # Streams count their batches from 0. Batches of stored input and of
@@ -44,6 +46,33 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType | None =
     return reader.parquet(folder)
 
 
+def write_schema(spark: SparkSession, schema: TableSchema, folder: str, batch_id: int) -> None:
+    """Store the schema that a batch left its table with."""
+    rows = [(f.order, list(f.parts), f.field_type, f.mode) for f in schema.flat()]
+    write_batch(spark.createDataFrame(
+        rows, "field_order int, parts array<string>, field_type string, mode string"), folder, batch_id)
+
+
+def stored_schema(spark: SparkSession, folder: str, declared: TableSchema,
+                  but_batch: int | None = None) -> TableSchema:
+    """The newest schema of a table: schemas only grow, so that is the one of
+    most fields. ``declared`` if none is stored yet. Leaving out a batch gives
+    what its earlier attempt started from."""
+    try:
+        stored = spark.read.parquet(folder)
+    except Exception as err:  # nothing evolved yet
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return declared
+    if but_batch is not None:
+        stored = stored.where(F.col("batch_id") != but_batch)
+    newest = stored.groupBy("batch_id").count().orderBy(F.desc("count"), "batch_id").first()
+    if newest is None:
+        return declared
+    rows = stored.where(F.col("batch_id") == newest["batch_id"]).collect()
+    return TableSchema.from_rows([(r.field_order, r.parts, r.field_type, r.mode) for r in rows])
+
+
 def log_entries(records: DataFrame, payload: str = "payload", log_name: str = LOG_NAME) -> DataFrame:
     """One JSON line per record: the log name, the message id and the whole
     record as a structured payload."""

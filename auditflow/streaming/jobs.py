@@ -31,7 +31,7 @@ from auditflow.operators.windows import assign_windows
 from auditflow.plans import jobs
 from auditflow.plans.recover import RECOVERED, recover_windows, recoverable
 from auditflow.sources.schemas import TableSchema
-from auditflow.sources.sinks import write_batch
+from auditflow.sources.sinks import stored_schema, write_batch, write_schema
 
 def distinct_stream(messages: DataFrame) -> DataFrame:
     """Drop redelivered copies of a message, however late they come. Every
@@ -109,23 +109,6 @@ def start_ingest(messages: DataFrame, schema: TableSchema, table_folder: str,
     return _start(distinct_stream(messages), handle, checkpoint, **trigger)
 
 
-def _current_schema(spark: SparkSession, schema_log: str, batch_id: int,
-                    declared: TableSchema) -> TableSchema:
-    """The schema left by the newest finished batch below ``batch_id``."""
-    try:
-        log = spark.read.parquet(schema_log)
-    except Exception as err:  # nothing evolved yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return declared
-    earlier = log.filter(F.col("batch_id") < batch_id)
-    last = earlier.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return declared
-    rows = earlier.filter(F.col("batch_id") == last).collect()
-    return TableSchema.from_rows([(r.field_order, list(r.parts), r.field_type, r.mode) for r in rows])
-
-
 def start_recover(messages: DataFrame, declared: TableSchema, table_folder: str,
                   quarantine_folder: str, report_folder: str, schema_log: str, checkpoint: str,
                   minutes: float = 0.1,
@@ -146,7 +129,7 @@ def start_recover(messages: DataFrame, declared: TableSchema, table_folder: str,
         try:
             if out.isEmpty():  # a batch that only advances the watermark
                 return
-            current = _current_schema(spark, schema_log, batch_id, declared)
+            current = stored_schema(spark, schema_log, declared, but_batch=batch_id)
             rejects = assign_windows(recoverable(out), "publish_time", minutes)
             rec = recover_windows(rejects, current)
             final = rec.final
@@ -175,10 +158,7 @@ def start_recover(messages: DataFrame, declared: TableSchema, table_folder: str,
                       .join(counts, "window_start", "left")
                       .fillna(0, ["added_fields"]))
             write_batch(report, report_folder, batch_id)
-            schema_rows = [(f.order, list(f.parts), f.field_type, f.mode) for f in final.flat()]
-            write_batch(spark.createDataFrame(
-                schema_rows, "field_order int, parts array<string>, field_type string, mode string"),
-                schema_log, batch_id)
+            write_schema(spark, final, schema_log, batch_id)
             outcomes.unpersist()
         finally:
             out.unpersist()
