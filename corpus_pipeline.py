@@ -29,8 +29,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents with their places in sequences of 1024 tokens."""
-    return packing.pack_documents(docs, "byte_bpe_50k.json", end_id=2, capacity=1024)
+    """Pieces of documents, with their token ids and their places in sequences
+    of 1024 tokens."""
+    return packing.pack_documents(docs, "byte_bpe_50k.json", end_id=2, capacity=1024, keep_ids=True)
 
 
 STAGES = [
