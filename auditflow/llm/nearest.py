@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditflow.session import materialize
+
 _SLICE = 1 << 17  # pairs computed again at once
 
 
@@ -39,13 +41,15 @@ def _matrices(table: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
 
 
 def _first_copies(ids: np.ndarray, vectors: np.ndarray, keep: int) -> np.ndarray:
-    """Rows without those that ``keep`` rows of smaller id equal: all of them
-    are as near to any query, and ties go to smaller ids."""
+    """Rows by id, without those that ``keep`` rows of smaller id equal: all
+    of them are as near to any query, and ties go to smaller ids. No two rows
+    may have both the same id and the same vector."""
     raw = np.ascontiguousarray(vectors + 0.0).view(np.dtype((np.void, vectors.shape[1] * 8))).ravel()
     _, group = np.unique(raw, return_inverse=True)
     order = np.lexsort((ids, group))
     ranks = np.arange(len(order)) - np.searchsorted(group[order], group[order])
-    return np.sort(order[ranks < keep])
+    kept = order[ranks < keep]
+    return kept[np.argsort(ids[kept], kind="stable")]
 
 
 def _quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,12 +68,14 @@ def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _block_nearest(queries: tuple, candidates: tuple, k: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Query id, candidate id and cosine of each query's ``k`` nearest here."""
+    """Query id, candidate id and cosine of each query's ``k`` nearest here.
+    Each candidate id counts once, with the nearest of its vectors."""
     query_ids, query_vectors = queries
     ids, vectors = candidates
     kept = _first_copies(ids, vectors, k + 1)
     ids, vectors = ids[kept], vectors[kept]
     codes, scales, errors = _quantise(vectors)
+    firsts = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1))
     # Products of codes are exact in this type.
     exact = np.float32 if vectors.shape[1] <= 1000 else np.float64
     codes = codes.astype(exact).T
@@ -80,13 +86,20 @@ def _block_nearest(queries: tuple, candidates: tuple, k: int) -> Iterator[tuple[
         near = (own_codes.astype(exact) @ codes) * own_scales[:, None] * scales
         slack = own_errors[:, None] * (1 + errors) + errors + 1e-9
         near[own_ids[:, None] == ids] = -np.inf
-        if len(ids) > k:
-            floor = np.partition(near - slack, -k, axis=1)[:, -k]
+        if len(firsts) > k:
+            least = near - slack
+            if len(firsts) < len(ids):
+                least = np.maximum.reduceat(least, firsts, axis=1)
+            floor = np.partition(least, -k, axis=1)[:, -k]
         else:
             floor = np.full(len(own), -2.0)
         at, of = np.nonzero(near + slack >= np.maximum(floor, -2.0)[:, None])
         scores = np.concatenate([np.empty(0)] + [
             _cosines(own[at[i:i + _SLICE]], vectors[of[i:i + _SLICE]]) for i in range(0, len(at), _SLICE)])
+        if len(firsts) < len(ids):
+            order = np.lexsort((-scores, ids[of], at))
+            new = (np.diff(at[order], prepend=-1) != 0) | (np.diff(ids[of[order]], prepend=0) != 0)
+            at, of, scores = at[order[new]], of[order[new]], scores[order[new]]
         order = np.lexsort((ids[of], -scores, at))
         ranks = np.arange(len(order)) - np.searchsorted(at[order], at[order])
         order = order[ranks < k]
@@ -101,10 +114,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
     Returns ``query_id``, ``rank`` from 1, the neighbour's id and ``score``;
     ties go to the smaller id. Vectors that are null, zero, or hold null or
     non-finite components take no part, nor do rows without an id; vectors
-    of different dimension are never compared. Other columns are ignored.
+    of different dimension are never compared. Rows that share an id are one
+    item: it is listed once, by the nearest of its vectors. Other columns are
+    ignored.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"),
-                          is_query.alias("is_query"))
+                          is_query.alias("is_query")).where("id is not null and vector is not null")
+    # Equal rows meet before the blocks are dealt, so they fill none.
+    rows = materialize(rows.groupBy("id", "vector").agg(F.max("is_query").alias("is_query")), "vectors")
     n_rows, n_queries = rows.agg(F.count("*"), F.count_if("is_query")).first()
     of_queries, of_rows = -(-n_queries // block) or 1, max(32, -(-n_rows // block))
 
@@ -131,7 +148,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
         compare, f"query_id long, `{id_col}` long, score double")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query, heap = None, []
+        query, last, heap = None, None, []
 
         def ranked() -> list[tuple]:
             return [(query, rank, -other, score) for rank, (score, other)
@@ -142,7 +159,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
             for one, other, score in zip(*(column.to_pylist() for column in batch.columns)):
                 if one != query:
                     done += ranked()
-                    query, heap = one, []
+                    query, last, heap = one, None, []
+                if other == last:  # a farther vector of the same neighbour
+                    continue
+                last = other
                 (heapq.heappush if len(heap) < k else heapq.heappushpop)(heap, (score, -other))
             yield rows_of(done)
         yield rows_of(ranked())
@@ -154,5 +174,5 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
              in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.float64()))],
             names=["query_id", "rank", id_col, "score"])
 
-    return found.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(
+    return found.repartition("query_id").sortWithinPartitions("query_id", id_col, F.desc("score")).mapInArrow(
         merge, f"query_id long, rank int, `{id_col}` long, score double")

@@ -31,6 +31,24 @@ def test_nearest(text_spark):
     assert nearest.nearest(table.where("vec_id < 0"), F.lit(True)).count() == 0
 
 
+def test_neighbours_of_repeated_rows(text_spark):
+    draw = random.Random(6)
+    rows = [(i, [draw.gauss(0, 1) for _ in range(4)]) for i in range(60)]
+    rows += [(i, rows[7][1]) for i in (60, 61)]
+    rows += [(i, [draw.gauss(0, 1) for _ in range(4)]) for i in (0, 3, 3, 3, 8, 20)]  # more vectors of the same ids
+    table = text_spark.createDataFrame(rows * 2 + rows[:9] * 6, "vec_id long, embedding array<double>").repartition(3)
+    found = {(row["query_id"], row["rank"]): row["vec_id"]
+             for row in nearest.nearest(table, F.col("vec_id") % 10 == 0, k=5).collect()}
+    ids, matrix = np.array([i for i, _ in rows]), np.array([vector for _, vector in rows])
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    expected = {}
+    for query in range(0, 61, 10):
+        scores = np.round(matrix @ matrix[ids == query].T, 12).max(1)
+        best = {i: scores[ids == i].max() for i in set(ids.tolist()) - {query}}
+        expected |= {(query, rank): i for rank, i in enumerate(sorted(best, key=lambda i: (-best[i], i))[:5], 1)}
+    assert found == expected
+
+
 def test_archives(text_spark):
     # Made-up pages.
     pages = {1: ("http://www.a.example/x", "<p>é</p>"), 2: ("https://b.example", "<p>é</p>"), 3: (None, None),
