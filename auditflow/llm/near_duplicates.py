@@ -158,6 +158,23 @@ def _compared(pairs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     return met.select("a", "b", "id", "text").mapInArrow(run, "a long, b long, common long, total long")
 
 
+def repeated_ids(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Ids that several rows share, and ``copies``, the number of rows."""
+    return materialize(docs.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(
+        F.count("*").alias("copies")).where("copies > 1"), "repeated_ids")
+
+
+def one_row_each(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with a single row of each of the ``repeated`` ids. If their
+    texts differ, a hash of the text decides, so every call keeps the same
+    text. Rows without an id all stay."""
+    if repeated.isEmpty():
+        return docs
+    first = docs.join(repeated, id_col, "left_semi").groupBy(id_col).agg(
+        F.min_by(F.struct(*docs.columns), F.xxhash64(text_col)).alias("row"))
+    return docs.join(repeated, id_col, "left_anti").select(*docs.columns).unionByName(first.select("row.*"))
+
+
 def _labelled(reps: DataFrame, labels: DataFrame) -> DataFrame:
     return reps.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
@@ -274,8 +291,11 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, miss: f
     asked similarity, for the candidate search and for the pruning. Documents
     without words are linked with nothing, and so are rows without an id
     (``component_id`` is null, ``kept`` true). Rows that share an id are one
-    document. Other columns are ignored.
+    document: each gets the result of the one that ``one_row_each`` keeps.
+    Other columns are ignored.
     """
+    repeated = repeated_ids(docs, id_col)
+    docs = one_row_each(docs.select(id_col, text_col), repeated, id_col, text_col)
     similarity = percent / 100
     rows, least = band_rows(similarity, miss), least_matches(similarity, miss)
     sketches = materialize(sketch(docs, length, id_col, text_col), "sketches")
@@ -298,7 +318,11 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, miss: f
     apart = _still_apart(members, details, rows, least, 1 - similarity + 1e-9)
     labels = _joined(labels, _compared(apart, texts, length).where(linked))
     joined = _labelled(classes.select("digest", "id"), labels).select("digest", "component")
-    return sketches.join(joined, "digest", "left").select(
+    found = sketches.join(joined, "digest", "left").select(
         F.col("id").alias(id_col), "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.coalesce("component", "id")).otherwise(F.col("id")).alias("component_id")
-    ).withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))
+        F.when((F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.coalesce("component", "id")).otherwise(
+            F.col("id")).alias("component_id"))
+    if not repeated.isEmpty():
+        found = found.join(repeated, id_col, "left").withColumn(
+            "copy", F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1))))).drop("copies", "copy")
+    return found.withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))

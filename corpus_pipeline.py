@@ -18,8 +18,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: that of smallest id."""
+    """One document of each group of near-duplicates: that of smallest id, and
+    a single row of it."""
     groups = near_duplicates.near_duplicates(docs, length=5, percent=80)
+    docs = near_duplicates.one_row_each(docs, near_duplicates.repeated_ids(docs))
     return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -10,6 +10,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from auditflow.llm import language_model, near_duplicates, quality_rules, repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -55,6 +56,20 @@ def test_near_duplicates(docs, texts):
         assert (row["n_shingles"], row["component_id"], row["kept"]) == (len(sets[i]), group[i], group[i] == i)
 
 
+def test_repeated_rows_are_one_document(text_spark):
+    # Made-up texts: 2 is just under the asked similarity to 1, 3 is equal to 1.
+    words = [f"w{i}" for i in range(100)]
+    texts = {1: words, 2: words[:88] + [f"x{i}" for i in range(12)], 3: words, 4: [f"y{i}" for i in range(60)]}
+    rows = [(i, " ".join(text), "web") for i, text in texts.items() for _ in range(3)] + [(None, " ".join(words), "web")] * 2
+    table = text_spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    found = Counter((row["doc_id"], row["component_id"], row["kept"])
+                    for row in near_duplicates.near_duplicates(table, length=1, percent=80).collect())
+    assert found == {(1, 1, True): 3, (2, 2, True): 3, (3, 1, False): 3, (4, 4, True): 3, (None, None, True): 2}
+    left = corpus_pipeline.keep_one_of_each_group(text_spark, table, "")
+    assert left.columns == table.columns
+    assert Counter(row["doc_id"] for row in left.collect()) == {1: 1, 2: 1, 4: 1, None: 2}
+
+
 def test_quality_statistics_and_rules(docs, texts):
     for row in quality_rules.assess(docs).collect():
         text = texts[row["doc_id"]] or ""
