@@ -10,6 +10,7 @@ summaries and counts reach the driver.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,13 @@ from pyspark.sql import types as T
 
 from auditflow.functions import variants as V
 from auditflow.functions.labels import STATIC_LABELS
-from auditflow.operators.conform import ACCEPTED, classify, typed_row
+from auditflow.operators.conform import (ACCEPTED, TYPE_MISMATCH, UNKNOWN_FIELD, classify,
+                                         classify_by_destination, typed_row)
 from auditflow.operators.decode import decode_bodies
 from auditflow.operators.dimension import DEFAULT_BROADCAST_LIMIT
 from auditflow.operators.labels import (FOUND, enriched_labels, extract_labels, lookup_projects,
                                         replace_labels)
-from auditflow.plans.recover import RECOVERED, recover_batch, recoverable
+from auditflow.plans.recover import RECOVERED, recover_batch, recover_by_destination, recoverable
 from auditflow.session import materialize
 from auditflow.sources.schemas import TableSchema
 from auditflow.sources.sinks import (RECOVERIES, input_batch, log_entries, read_batches,
@@ -213,5 +215,46 @@ def enrich_and_load(messages: DataFrame, listing: DataFrame, declared: TableSche
     return schema
 
 
+def destination_folder(folder: str, destination: str) -> str:
+    return f"{folder.rstrip('/')}/destination={quote(destination, safe='')}"
+
+
+def replay_refused(refused: DataFrame, declared: dict, folder: str) -> dict:
+    """Load rows that their tables refused earlier (``failure_id``,
+    ``destination``, ``row_json``) and return each destination's schema.
+
+    Fields that a destination lacks extend its schema, which is stored beside
+    its table (``destination_folder``). Rows that fit are appended to it, the
+    others go to ``folder/quarantine`` with their text and reason. Batches are
+    numbered as in ``enrich_backfill``."""
+    spark = refused.sparkSession
+    batch_id = input_batch(refused.select(F.col("failure_id").alias("message_id")))
+    tables = {dest: destination_folder(folder, dest) for dest in declared}
+    current = {dest: stored_schema(spark, schema_folder(tables[dest]), schema, but_batch=batch_id)
+               for dest, schema in declared.items()}
+    checked = materialize(classify_by_destination(
+        decode_bodies(refused, body="row_json", text=True), current), "replay_checked")
+    row = ["failure_id", "destination", "row_json"]
+    rejects = recoverable(checked).filter(F.col("destination").isin(*declared))
+    evolutions, outcomes = recover_by_destination(rejects, current, keep=("row_json", "payload"))
+    outcomes = materialize(outcomes, "replay_outcomes")
+    recovered = F.col("outcome") == RECOVERED
+    fits = checked.filter(F.col("reason") == ACCEPTED).select(*row, "payload", F.lit(INGESTED).alias("origin")).unionByName(
+        outcomes.filter(recovered).select(*row, "payload", F.lit(RECOVERED).alias("origin")))
+    # Spark may cast while it reads, before the filters. Rows of other
+    # destinations and refused ones are then null instead of an error.
+    for dest, evolution in evolutions.items():
+        write_schema(spark, evolution.schema, schema_folder(tables[dest]), batch_id)
+        typed = fits.filter(F.col("destination") == dest).select(
+            F.col("failure_id").alias(ID), F.col("origin").alias(ORIGIN),
+            F.try_variant_get("payload", "$", evolution.schema.ddl()).alias("row"))
+        write_batch(typed.select(ID, ORIGIN, "row.*"), tables[dest], batch_id)
+    other = checked.filter(~F.col("reason").isin(ACCEPTED, UNKNOWN_FIELD, TYPE_MISMATCH))
+    write_batch(other.select(*row, "reason").unionByName(
+        outcomes.filter(~recovered).select(*row, F.col("final_reason").alias("reason"))),
+        f"{folder.rstrip('/')}/quarantine", batch_id)
+    return {dest: evolution.schema for dest, evolution in evolutions.items()}
+
+
 __all__ = ["enrich", "enrich_and_load", "enrich_backfill", "ingest", "ingest_backfill", "read_table", "read_quarantine",
-           "recover_quarantine", "table_rows", "distinct_envelopes", "write_log_batch"]
+           "recover_quarantine", "replay_refused", "destination_folder", "table_rows", "distinct_envelopes", "write_log_batch"]

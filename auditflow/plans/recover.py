@@ -111,9 +111,8 @@ def recover_by_destination(rejects: DataFrame, declared: dict, id_col: str = "fa
                            destination: str = "destination", keep: tuple = ()) -> tuple:
     """Recovery run separately per destination, in one pass over the rows.
 
-    Returns ``(evolutions by destination, outcomes)``; outcomes carry the
-    row typed by its destination's evolved schema in ``row_json_typed``
-    (as JSON text, since destinations differ in row type).
+    Returns ``(evolutions by destination, outcomes)``; with ``payload`` in
+    ``keep``, recovered rows can be cast to their destination's row type.
     """
     stats = shape_summary(rejects, id_col, by=(destination,))
     refused = refused_summary(rejects, by=(destination,))
@@ -127,14 +126,8 @@ def recover_by_destination(rejects: DataFrame, declared: dict, id_col: str = "fa
         rejects.drop("findings").withColumnRenamed("reason", "_orig"),
         {d: e.schema for d, e in evolutions.items()}, destination)
     outcome, reason = _outcome(F.col("_orig"), F.col("reason"))
-    typed = None
-    for dest, evo in evolutions.items():
-        cast = F.to_json(typed_row(F.col("payload"), evo.schema))
-        typed = (F.when(F.col(destination) == dest, cast) if typed is None
-                 else typed.when(F.col(destination) == dest, cast))
     outcomes = again.select(id_col, destination, *keep, F.col("_orig").alias("reason"),
-                            outcome.alias("outcome"), reason.alias("final_reason"),
-                            F.when(outcome == RECOVERED, typed).alias("row_json_typed"))
+                            outcome.alias("outcome"), reason.alias("final_reason"))
     return evolutions, outcomes
 
 

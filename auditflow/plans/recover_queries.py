@@ -9,16 +9,15 @@ from pyspark.sql import types as T
 
 from auditflow.functions import variants as V
 from auditflow.functions.times import utc_day
-from auditflow.operators.conform import (ACCEPTED, TYPE_MISMATCH, classify,
-                                         classify_by_destination, leaf_fill)
+from auditflow.operators.conform import TYPE_MISMATCH, classify, leaf_fill
 from auditflow.operators.decode import decode_bodies
 from auditflow.operators.evolve import evolve
 from auditflow.operators.infer import CONFLICT, infer_paths
 from auditflow.operators.walk import depth_sql, leaf_nodes
 from auditflow.operators.windows import assign_windows
 from auditflow.plans import jobs, tables
-from auditflow.plans.recover import (CONFLICT_REASON, RECOVERED, recover_by_destination,
-                                     recover_windows, recoverable, refused_summary, shape_summary)
+from auditflow.plans.recover import (CONFLICT_REASON, RECOVERED, recover_windows, refused_summary,
+                                     shape_summary)
 from auditflow.sources.schemas import declared_schemas
 from auditflow.sources.sinks import read_log
 from auditflow.session import materialize, run_folder, shared_dir
@@ -150,7 +149,8 @@ def append_evolving(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_failed_inserts(spark: SparkSession, folder: str) -> DataFrame:
     """Per destination: drop repeated refusals, infer and evolve over the
-    rest, load what fits; one row per failure_id with its outcome."""
+    rest, load what fits; one row per failure_id with its outcome, as read back
+    from the tables and the quarantine."""
     shared_dir(spark)
     schemas = declared_schemas(tables.schema_fields(spark, folder))
     rows = tables.failed_inserts(spark, folder).select("failure_id", "destination", "row_json")
@@ -165,21 +165,16 @@ def replay_failed_inserts(spark: SparkSession, folder: str) -> DataFrame:
     dup = marked.filter(F.col("_dup")).select(
         "failure_id", "destination", F.lit("duplicate").alias("outcome"),
         F.lit(None).cast("string").alias("reason"))
-    kept = marked.filter(~F.col("_dup")).drop("_dup")
-    checked = classify_by_destination(decode_bodies(kept, body="row_json", text=True), schemas)
-    checked = materialize(checked, "replay_checked")
-    accepted = checked.filter(F.col("reason") == ACCEPTED).select(
-        "failure_id", "destination", F.lit("loaded").alias("outcome"),
-        F.lit(None).cast("string").alias("reason"))
-    other = checked.filter(~F.col("reason").isin(ACCEPTED, "unknown_field", "type_mismatch")).select(
-        "failure_id", "destination", F.lit("quarantined").alias("outcome"), "reason")
-    rejects = recoverable(checked).filter(F.col("destination").isin(*schemas.keys()))
-    _evos, outcomes = recover_by_destination(rejects, schemas)
-    recovered = outcomes.select(
-        "failure_id", "destination",
-        F.when(F.col("outcome") == RECOVERED, "loaded").otherwise("quarantined").alias("outcome"),
-        F.col("final_reason").alias("reason"))
-    return dup.unionByName(accepted).unionByName(other).unionByName(recovered)
+    base = run_folder(spark, "replay_failed_inserts")
+    loaded = jobs.replay_refused(marked.filter(~F.col("_dup")).drop("_dup"), schemas, base)
+    out = dup.unionByName(spark.read.parquet(f"{base}/quarantine").select(
+        "failure_id", "destination", F.lit("quarantined").alias("outcome"), "reason"))
+    for dest, schema in loaded.items():
+        rows = jobs.read_table(spark, jobs.destination_folder(base, dest), schema)
+        out = out.unionByName(rows.select(
+            F.col(jobs.ID).alias("failure_id"), F.lit(dest).alias("destination"),
+            F.lit("loaded").alias("outcome"), F.lit(None).cast("string").alias("reason")))
+    return out
 
 
 def _windowed(spark: SparkSession, folder: str, minutes: float = 0.1):

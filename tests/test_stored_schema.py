@@ -48,3 +48,22 @@ def test_enriched_records_reach_log_table_and_quarantine(spark, small, scratch):
         assert loaded.count() + held.count() == messages.select("message_id").distinct().count()
         assert loaded.count() < logged < loaded.count() + held.count()
         assert held.where("reason is null or data is null").count() == 0
+
+
+def test_replayed_rows_reach_their_destinations(spark, scratch):
+    declared = {name: TableSchema.from_rows([(1, ["insertId"], "STRING", "NULLABLE")]) for name in ("a.one", "a.two")}
+    # Made-up refused rows for the test.
+    rows = [(1, "a.one", '{"insertId": "x"}'), (2, "a.one", '{"insertId": "y", "extra": 5}'), (3, "a.two", '{"more": true}'),
+            (4, "a.two", '{"insertId": {}}'), (5, "a.two", "{"), (6, "b", "{}")]
+    refused = spark.createDataFrame(rows, "failure_id long, destination string, row_json string")
+    for _ in range(2):  # a repeated run adds nothing
+        jobs.replay_refused(refused, declared, scratch)
+        found = {}
+        for name, schema in declared.items():
+            folder = jobs.destination_folder(scratch, name)
+            table = jobs.read_table(spark, folder, stored_schema(spark, jobs.schema_folder(folder), schema))
+            found |= {row[jobs.ID]: (name, row.asDict().get("extra"), row.asDict().get("more")) for row in table.collect()}
+        assert found == {1: ("a.one", None, None), 2: ("a.one", 5, None), 3: ("a.two", None, True)}
+        held = spark.read.parquet(f"{scratch}/quarantine").collect()
+        assert {(row["failure_id"], row["row_json"]) for row in held} == {(i, text) for i, _, text in rows[3:]}
+        assert len(held) == 3 and all(row["reason"] for row in held)
