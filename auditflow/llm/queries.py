@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditflow.llm import (
+    filter_audit,
     fragments,
     language_model,
     near_duplicates,
@@ -15,12 +16,15 @@ from auditflow.llm import (
     records,
     repeated_passages,
     token_counts,
+    url_filter,
     warc,
 )
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 1024
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
+             "com/de/": "block"}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +86,13 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of each document and whether the quality rules keep it."""
     return quality_rules.assess(_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove per language, in every order."""
+    return filter_audit.audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rules or by what they teach."""
+    return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES)
