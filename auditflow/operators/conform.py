@@ -277,8 +277,9 @@ def classify_by_destination(decoded: DataFrame, schemas: dict, destination: str
 
 def typed_row(payload: Column, schema: TableSchema) -> Column:
     """The record as a typed nested row of ``schema``. Exact for accepted
-    records; do not apply it to others."""
-    return F.variant_get(payload, "$", schema.ddl())
+    records; do not use it for others. Those may be null here: Spark may cast
+    stored records while it reads them, before they are filtered."""
+    return F.try_variant_get(payload, "$", schema.ddl())
 
 
 def leaf_fill(row: Column, schema: TableSchema, f: Field) -> Column:

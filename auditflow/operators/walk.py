@@ -2,10 +2,9 @@
 
 A walk keeps one row per document. Each step takes the current frontier of
 unvisited values, records them, and replaces the frontier with their members
-(objects) or elements (arrays), all with array higher-order functions in one
-projection. ``depth`` steps visit every value of a document nested
-``depth - 1`` levels deep; ``nesting_depth`` measures that bound with one
-aggregate, and the walk refuses to return a document it did not finish.
+(objects) or elements (arrays). The steps of a document are folded by array
+higher-order functions, so each document takes as many as its own nesting
+needs, and a deeply nested one costs the others nothing.
 
 Two node shapes are produced:
 
@@ -28,24 +27,18 @@ SHAPE_NODE = "struct<parts:array<string>,alevel:int,kind:string>"
 LEAF_NODE = "struct<path:string,value_json:string>"
 
 
-def depth_sql(payload: str = "payload") -> str:
-    """SQL for one document's container nesting (0 for scalars), counted on
-    its type summary after removing quoted names, so keys holding angle
-    brackets do not count."""
-    summary = (f"regexp_replace(regexp_replace(schema_of_variant(`{payload}`), "
-               r"'`([^`]|``)*`', ''), '[^<>]', '')")
-    return (f"aggregate(split({summary}, ''), named_struct('d', 0, 'm', 0), "
-            "(a, c) -> named_struct('d', a.d + CASE c WHEN '<' THEN 1 WHEN '>' THEN -1 ELSE 0 END, "
-            "'m', greatest(a.m, a.d + CASE c WHEN '<' THEN 1 WHEN '>' THEN -1 ELSE 0 END)), "
-            "a -> a.m)")
-
+def steps_sql(payload: str = "payload") -> str:
+    """SQL for a number of steps that surely ends the walk of one document.
 
-def nesting_depth(df: DataFrame, payload: str = "payload") -> int:
-    """Deepest container nesting over all documents (0 for scalars). A
-    stored ``_depth`` column (see ``depth_sql``) is used when present."""
-    depth = F.col("_depth") if "_depth" in df.columns else F.expr(depth_sql(payload))
-    row = df.filter(F.col(payload).isNotNull()).agg(F.max(depth).alias("d")).first()
-    return int(row.d or 0)
+    The nesting of its structure string, without quoted names, so that keys
+    holding angle brackets do not count. Where lists mix kinds the string hides
+    what is inside them; the document's opening brackets are then counted."""
+    summary = f"regexp_replace(schema_of_variant(`{payload}`), '`([^`]|``)*`', '')"
+    return (f"CASE WHEN `{payload}` IS NULL THEN 0 "
+            f"WHEN contains({summary}, 'VARIANT') THEN regexp_count(to_json(`{payload}`), '[\\\\[{{]') "
+            f"ELSE aggregate(split(regexp_replace({summary}, '[^<>]', ''), ''), named_struct('d', 0, 'm', 0), "
+            "(a, c) -> named_struct('d', a.d + CASE c WHEN '<' THEN 1 WHEN '>' THEN -1 ELSE 0 END, "
+            "'m', greatest(a.m, a.d + CASE c WHEN '<' THEN 1 WHEN '>' THEN -1 ELSE 0 END)), a -> a.m) END + 1")
 
 
 def _quote(k: str, special: str) -> str:
@@ -53,76 +46,54 @@ def _quote(k: str, special: str) -> str:
     return f"CASE WHEN {cond} THEN concat('`', replace({k}, '`', '``'), '`') ELSE {k} END"
 
 
-def _shape_steps(payload: str, steps: int) -> list:
-    """SQL projections of a shape walk, as (frontier, done) per step."""
-    frontier = (f"array(named_struct('parts', cast(array() as array<string>), 'alevel', 0, "
-                f"'v', `{payload}`))")
-    seen = f"cast(array() as array<{SHAPE_NODE}>)"
-    out = [(frontier, seen)]
-    for _ in range(steps):
-        kinds = "transform(_f, n -> named_struct('parts', n.parts, 'alevel', n.alevel, " \
-                f"'kind', {kind_sql('n.v')}, 'v', n.v))"
-        children = (
-            "flatten(transform(_k, e -> CASE "
-            "WHEN e.kind = 'object' THEN transform("
-            "map_entries(try_variant_get(e.v, '$', 'map<string,variant>')), "
-            "kv -> named_struct('parts', concat(e.parts, array(kv.key)), 'alevel', 0, 'v', kv.value)) "
-            "WHEN e.kind = 'array' THEN transform(try_variant_get(e.v, '$', 'array<variant>'), "
-            "x -> named_struct('parts', e.parts, 'alevel', e.alevel + 1, 'v', x)) "
-            "ELSE array() END))")
-        done = ("concat(_d, transform(_k, e -> named_struct('parts', e.parts, "
-                "'alevel', e.alevel, 'kind', e.kind)))")
-        out.append((kinds, children, done))
-    return out
-
-
-def shape_nodes(df: DataFrame, keep: list, payload: str = "payload",
-                depth: int | None = None) -> DataFrame:
+def _walked(payload: str, start: str, node: str, done: str, kinds: str, children: str, found: str) -> str:
+    """SQL folding the steps of one document: ``start`` is the first frontier,
+    of type ``node``; a step turns ``s.f`` (renamed by ``kinds``) into
+    ``children`` and adds ``found`` to what is ``done``."""
+    state = f"struct<f:array<{node}>,d:array<{done}>>"
+    step = f"transform(array({kinds}), k -> named_struct('f', {children}, 'd', concat(s.d, {found})))[0]"
+    return (f"aggregate(sequence(1, {steps_sql(payload)}), cast(named_struct('f', array({start}), 'd', array()) as {state}), "
+            f"(s, i) -> CASE WHEN size(s.f) = 0 THEN s ELSE cast({step} as {state}) END, s -> s.d)")
+
+
+def shape_nodes(df: DataFrame, keep: list, payload: str = "payload") -> DataFrame:
     """Add ``nodes``: the distinct ``(parts, alevel, kind)`` of each
     document (the root itself left out), keeping the columns ``keep``."""
-    steps = (nesting_depth(df, payload) if depth is None else depth) + 1
-    plan = _shape_steps(payload, steps)
-    frontier, seen = plan[0]
-    cur = df.selectExpr(*[f"`{c}`" for c in keep], f"{frontier} AS _f", f"{seen} AS _d")
-    cols = [f"`{c}`" for c in keep]
-    for kinds, children, done in plan[1:]:
-        cur = cur.selectExpr(*cols, f"{kinds} AS _k", "_d")
-        cur = cur.selectExpr(*cols, f"{children} AS _f", f"{done} AS _d")
-    unfinished = "raise_error('document nested deeper than the walk depth')"
-    return cur.selectExpr(
-        *cols,
-        f"CASE WHEN size(_f) > 0 THEN {unfinished} "
-        "ELSE array_distinct(filter(_d, n -> size(n.parts) > 0)) END AS nodes")
-
-
-def leaf_nodes(df: DataFrame, keep: list, payload: str = "payload",
-               depth: int | None = None, special: str = ".[`") -> DataFrame:
+    children = (
+        "flatten(transform(k, e -> CASE "
+        "WHEN e.kind = 'object' THEN transform("
+        "map_entries(try_variant_get(e.v, '$', 'map<string,variant>')), "
+        "kv -> named_struct('parts', concat(e.parts, array(kv.key)), 'alevel', 0, 'v', kv.value)) "
+        "WHEN e.kind = 'array' THEN transform(try_variant_get(e.v, '$', 'array<variant>'), "
+        "x -> named_struct('parts', e.parts, 'alevel', e.alevel + 1, 'v', x)) "
+        "ELSE array() END))")
+    nodes = _walked(
+        payload, f"named_struct('parts', cast(array() as array<string>), 'alevel', 0, 'v', `{payload}`)",
+        "struct<parts:array<string>,alevel:int,v:variant>", SHAPE_NODE,
+        f"transform(s.f, n -> named_struct('parts', n.parts, 'alevel', n.alevel, 'kind', {kind_sql('n.v')}, 'v', n.v))",
+        children, "transform(k, e -> named_struct('parts', e.parts, 'alevel', e.alevel, 'kind', e.kind))")
+    return df.selectExpr(*[f"`{c}`" for c in keep],
+                         f"array_distinct(filter({nodes}, n -> size(n.parts) > 0)) AS nodes")
+
+
+def leaf_nodes(df: DataFrame, keep: list, payload: str = "payload", special: str = ".[`") -> DataFrame:
     """Add ``leaves``: ``(path, value_json)`` for every leaf of each
     document, list positions written as ``[i]``."""
-    steps = (nesting_depth(df, payload) if depth is None else depth) + 1
-    cols = [f"`{c}`" for c in keep]
-    cur = df.selectExpr(*cols, f"array(named_struct('path', '', 'v', `{payload}`)) AS _f",
-                        f"cast(array() as array<{LEAF_NODE}>) AS _d")
-    for _ in range(steps):
-        kinds = f"transform(_f, n -> named_struct('path', n.path, 'kind', {kind_sql('n.v')}, 'v', n.v))"
-        members = "map_entries(try_variant_get(e.v, '$', 'map<string,variant>'))"
-        elements = "try_variant_get(e.v, '$', 'array<variant>')"
-        child_path = (f"CASE WHEN e.path = '' THEN {_quote('kv.key', special)} "
-                      f"ELSE concat(e.path, '.', {_quote('kv.key', special)}) END")
-        children = (
-            "flatten(transform(_k, e -> CASE "
-            f"WHEN e.kind = 'object' THEN transform({members}, "
-            f"kv -> named_struct('path', {child_path}, 'v', kv.value)) "
-            f"WHEN e.kind = 'array' THEN transform({elements}, "
-            "(x, i) -> named_struct('path', concat(e.path, '[', i, ']'), 'v', x)) "
-            "ELSE array() END))")
-        is_leaf = ("(e.kind NOT IN ('object', 'array') "
-                   "OR (e.kind = 'object' AND size(map_keys(try_variant_get(e.v, '$', "
-                   "'map<string,variant>'))) = 0) "
-                   "OR (e.kind = 'array' AND size(try_variant_get(e.v, '$', 'array<variant>')) = 0))")
-        done = (f"concat(_d, transform(filter(_k, e -> {is_leaf} AND e.path <> ''), "
-                "e -> named_struct('path', e.path, 'value_json', to_json(e.v))))")
-        cur = cur.selectExpr(*cols, f"{kinds} AS _k", "_d")
-        cur = cur.selectExpr(*cols, f"{children} AS _f", f"{done} AS _d")
-    unfinished = "raise_error('document nested deeper than the walk depth')"
-    return cur.selectExpr(*cols, f"CASE WHEN size(_f) > 0 THEN {unfinished} ELSE _d END AS leaves")
+    members = "map_entries(try_variant_get(e.v, '$', 'map<string,variant>'))"
+    elements = "try_variant_get(e.v, '$', 'array<variant>')"
+    child_path = (f"CASE WHEN e.path = '' THEN {_quote('kv.key', special)} "
+                  f"ELSE concat(e.path, '.', {_quote('kv.key', special)}) END")
+    children = (
+        "flatten(transform(k, e -> CASE "
+        f"WHEN e.kind = 'object' THEN transform({members}, kv -> named_struct('path', {child_path}, 'v', kv.value)) "
+        f"WHEN e.kind = 'array' THEN transform({elements}, "
+        "(x, i) -> named_struct('path', concat(e.path, '[', i, ']'), 'v', x)) "
+        "ELSE array() END))")
+    is_leaf = ("(e.kind NOT IN ('object', 'array') "
+               "OR (e.kind = 'object' AND size(map_keys(try_variant_get(e.v, '$', 'map<string,variant>'))) = 0) "
+               "OR (e.kind = 'array' AND size(try_variant_get(e.v, '$', 'array<variant>')) = 0))")
+    leaves = _walked(
+        payload, f"named_struct('path', '', 'v', `{payload}`)", "struct<path:string,v:variant>", LEAF_NODE,
+        f"transform(s.f, n -> named_struct('path', n.path, 'kind', {kind_sql('n.v')}, 'v', n.v))", children,
+        f"transform(filter(k, e -> {is_leaf} AND e.path <> ''), e -> named_struct('path', e.path, 'value_json', to_json(e.v)))")
+    return df.selectExpr(*[f"`{c}`" for c in keep], f"{leaves} AS leaves")

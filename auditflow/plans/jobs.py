@@ -1,10 +1,10 @@
 """Batch jobs: enrichment and ingestion backfills, recovery of the
 quarantine, and replay of rows a table refused earlier.
 
-Every job takes input DataFrames and output folders. Outputs are written
-per batch (``batch_id=N``), so running a job again over the same input
-replaces its own output instead of adding rows. Only schema-sized
-summaries and counts reach the driver.
+Every job takes input DataFrames and output folders, and appends to what
+earlier runs wrote there (see ``sources.runs``): messages that a run has
+loaded before are left out, so overlapping inputs and repeated runs add
+nothing twice. Only schema-sized summaries and counts reach the driver.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,12 +27,14 @@ from auditflow.operators.labels import (FOUND, enriched_labels, extract_labels,
 from auditflow.plans.recover import RECOVERED, recover_batch, recover_by_destination, recoverable
 from auditflow.session import materialize
 from auditflow.sources.schemas import TableSchema
-from auditflow.sources.sinks import (RECOVERIES, input_batch, log_entries, read_batches,
-                                     stored_schema, write_batch, write_schema)
+from auditflow.sources.runs import Runs
+from auditflow.sources.sinks import (log_entries, read_batches, read_stored, stored_schema, write_batch,
+                                     write_schema)
 
 ID = "__message_id"
 ORIGIN = "__origin"
 INGESTED = "ingested"
+RAW = ("message_id", "publish_time", "data")
 
 
 def distinct_envelopes(messages: DataFrame) -> DataFrame:
@@ -72,19 +74,30 @@ def enrich(messages: DataFrame, listing: DataFrame | None = None,
                replace_labels(F.col("payload"), labels)).alias("payload"))
 
 
-def enrich_backfill(messages: DataFrame, listing: DataFrame, log_folder: str,
-                    quarantine_folder: str, batch_id: int | None = None,
-                    broadcast_limit: int | None = DEFAULT_BROADCAST_LIMIT) -> None:
-    """Write enriched records to the log folder and failures (message id,
-    raw body, reason) to the quarantine, each as batch ``batch_id``. Without
-    a number each input has its own batch: others stay, and a repeated run
-    adds nothing."""
-    batch_id = input_batch(messages) if batch_id is None else batch_id
-    out = enrich(messages, listing, broadcast_limit=broadcast_limit)
-    out = materialize(out, "enriched")  # both sinks read it once
-    write_log_batch(out.filter(F.col("reason") == "enriched"), log_folder, batch_id)
-    write_batch(out.filter(F.col("reason") != "enriched")
-                .select("message_id", "publish_time", "data", "reason"), quarantine_folder, batch_id)
+def _counts(out: DataFrame, loaded: Column) -> DataFrame:
+    """What a run reports: rows received, loaded and quarantined."""
+    return out.agg(F.count("*").alias("received"), F.count_if(loaded).alias("loaded"),
+                   F.count_if(~loaded).alias("quarantined"))
+
+
+def enrich_backfill(messages: DataFrame, listing: DataFrame | None, log_folder: str,
+                    quarantine_folder: str, broadcast_limit: int | None = DEFAULT_BROADCAST_LIMIT,
+                    dimension: DataFrame | None = None) -> None:
+    """Append enriched records to the log folder and failures (message id,
+    raw body, reason) to the quarantine, for all messages that no earlier run
+    has brought there."""
+    runs = Runs(messages.sparkSession, log_folder)
+    out = enrich(runs.unseen(messages.select(*RAW)), listing, broadcast_limit=broadcast_limit, dimension=dimension,
+                 distinct=False).persist()  # both sinks read it once
+    try:
+        if runs.last >= 0 and out.isEmpty():
+            return
+        enriched = F.col("reason") == "enriched"
+        write_log_batch(out.filter(enriched), log_folder, runs.number)
+        write_batch(out.filter(~enriched).select(*RAW, "reason"), quarantine_folder, runs.number)
+        runs.finish("enrich", _counts(out, enriched), out)
+    finally:
+        out.unpersist()
 
 
 def write_log_batch(enriched: DataFrame, folder: str, batch_id: int) -> None:
@@ -110,16 +123,27 @@ def table_rows(rows: DataFrame, origin: str) -> DataFrame:
 
 
 def ingest_backfill(messages: DataFrame, schema: TableSchema, table_folder: str,
-                    quarantine_folder: str, batch_id: int | None = None) -> None:
+                    quarantine_folder: str) -> None:
     """Append accepted rows to the typed table, everything else to the
-    quarantine with raw body and reason; refused rows are never retried.
-    Batches are numbered as in ``enrich_backfill``."""
-    batch_id = input_batch(messages) if batch_id is None else batch_id
-    out = materialize(ingest(messages, schema), "ingested")
-    write_batch(table_rows(out.filter(F.col("reason") == ACCEPTED), INGESTED), table_folder,
-                batch_id)
-    write_batch(out.filter(F.col("reason") != ACCEPTED)
-                .select("message_id", "publish_time", "data", "reason"), quarantine_folder, batch_id)
+    quarantine with raw body and reason, for all messages that no earlier run
+    has brought there. Refused rows are never retried here."""
+    runs = table_runs(messages.sparkSession, table_folder, quarantine_folder)
+    out = ingest(runs.unseen(messages.select(*RAW)), schema, distinct=False).persist()
+    try:
+        if runs.last >= 0 and out.isEmpty():
+            return
+        accepted = F.col("reason") == ACCEPTED
+        write_batch(table_rows(out.filter(accepted), INGESTED), table_folder, runs.number)
+        write_batch(out.filter(~accepted).select(*RAW, "reason"), quarantine_folder, runs.number)
+        runs.finish("ingest", _counts(out, accepted), out)
+    finally:
+        out.unpersist()
+
+
+def table_runs(spark: SparkSession, table_folder: str, quarantine_folder: str) -> Runs:
+    """Runs that write to a typed table and what belongs to it."""
+    return Runs(spark, table_folder, (table_folder, quarantine_folder, released_folder(quarantine_folder),
+                                      schema_folder(table_folder)))
 
 
 def read_table(spark: SparkSession, folder: str, schema: TableSchema | None = None) -> DataFrame:
@@ -134,19 +158,11 @@ def released_folder(quarantine_folder: str) -> str:
     return f"{quarantine_folder.rstrip('/')}_released"
 
 
-def read_quarantine(spark: SparkSession, folder: str, but_batch: int | None = None) -> DataFrame:
-    """Quarantined rows not yet released by a recovery other than
-    ``but_batch``."""
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined rows that no recovery has released."""
     rows = spark.read.parquet(folder)
-    try:
-        released = spark.read.parquet(released_folder(folder))
-    except Exception as err:  # no recovery has released anything yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return rows
-    if but_batch is not None:
-        released = released.where(F.col("batch_id") != but_batch)
-    return rows.join(released, "message_id", "left_anti")
+    released = read_stored(spark, released_folder(folder), "message_id long, batch_id long")
+    return rows if released is None else rows.join(released.select("message_id"), "message_id", "left_anti")
 
 
 def schema_folder(table_folder: str) -> str:
@@ -161,29 +177,26 @@ class QuarantineRecovery:
 
 
 def recover_quarantine(spark: SparkSession, table_folder: str, quarantine_folder: str,
-                       declared: TableSchema, batch_id: int, report_folder: str) -> QuarantineRecovery:
+                       declared: TableSchema, report_folder: str) -> QuarantineRecovery:
     """Infer over all quarantined rejects at once, extend the table's schema,
     append the rows that now fit, release them from the quarantine and write
-    a load report. The schema is stored beside the table and the next recovery
-    starts from it, so a field never changes its type; ``declared`` is that of
-    a table no recovery has extended. Running recovery ``batch_id`` again starts from
-    what it found the first time, so it replaces its own output."""
-    batch_id += RECOVERIES
-    held = recoverable(read_quarantine(spark, quarantine_folder, but_batch=batch_id))
-    current = stored_schema(spark, schema_folder(table_folder), declared, but_batch=batch_id)
+    a load report. Starts from the schema stored beside the table, whoever
+    extended it, so a field never changes its type; ``declared`` is that of
+    a table nothing has extended. A repeated recovery changes nothing."""
+    runs = table_runs(spark, table_folder, quarantine_folder)
+    held = recoverable(read_quarantine(spark, quarantine_folder)).drop("batch_id")
+    current = stored_schema(spark, schema_folder(table_folder), declared)
     rejects = materialize(classify(decode_bodies(held), current), "quarantine_rejects")
     rec = recover_batch(rejects, current)
     outcomes = materialize(rec.outcomes, "recovery_outcomes")
     loaded = outcomes.filter(F.col("outcome") == RECOVERED)
-    write_schema(spark, rec.evolution.schema, schema_folder(table_folder), batch_id)
-    write_batch(table_rows(loaded, RECOVERED), table_folder, batch_id)
-    write_batch(loaded.select("message_id"), released_folder(quarantine_folder), batch_id)
-    report = outcomes.agg(
-        F.count("*").alias("received"),
-        F.count_if(F.col("outcome") == RECOVERED).alias("loaded"),
-        F.count_if(F.col("outcome") != RECOVERED).alias("quarantined"),
-        F.lit(len(rec.evolution.added)).alias("added_fields"))
-    write_batch(report, report_folder, batch_id)
+    if rec.evolution.added:
+        write_schema(spark, rec.evolution.schema, schema_folder(table_folder), runs.number)
+    write_batch(table_rows(loaded, RECOVERED), table_folder, runs.number)
+    write_batch(loaded.select("message_id"), released_folder(quarantine_folder), runs.number)
+    report = _counts(outcomes, F.col("outcome") == RECOVERED).withColumn("added_fields", F.lit(len(rec.evolution.added)))
+    write_batch(report, report_folder, runs.number)
+    runs.finish("recover", report)
     return QuarantineRecovery(rec.evolution.schema, outcomes, spark.read.parquet(report_folder))
 
 
@@ -192,26 +205,33 @@ def enrich_and_load(messages: DataFrame, listing: DataFrame, declared: TableSche
     """Enrich ``messages``, write the enriched records to the log and append
     them to the typed table. Records with fields that the table lacks extend
     its schema, which is stored and returned. What cannot be enriched or still
-    does not fit goes to the quarantine, with raw body and reason. Batches are
-    numbered as in ``enrich_backfill``."""
-    spark, batch_id = messages.sparkSession, input_batch(messages)
-    current = stored_schema(spark, schema_folder(table_folder), declared, but_batch=batch_id)
-    out = materialize(enrich(messages, listing), "enriched")
+    does not fit goes to the quarantine, with raw body and reason. Messages
+    that an earlier run has loaded are left out."""
+    spark = messages.sparkSession
+    runs = table_runs(spark, table_folder, quarantine_folder)
+    current = stored_schema(spark, schema_folder(table_folder), declared)
+    out = materialize(enrich(runs.unseen(messages.select(*RAW)), listing, distinct=False), "enriched")
+    if runs.last >= 0 and out.isEmpty():
+        return current
     enriched = out.filter(F.col("reason") == "enriched").drop("reason")
-    write_log_batch(enriched, log_folder, batch_id)
+    write_log_batch(enriched, log_folder, runs.number)
     checked = materialize(classify(enriched.withColumn("status", F.lit(V.OK)), current), "enriched_checked")
     rec = recover_batch(recoverable(checked), current, keep=("publish_time", "data"))
     schema, outcomes = rec.evolution.schema, materialize(rec.outcomes, "recovery_outcomes")
     fits = checked.filter(F.col("reason") == ACCEPTED).select(
         "message_id", typed_row(F.col("payload"), schema).alias("row"))
     recovered = F.col("outcome") == RECOVERED
-    write_schema(spark, schema, schema_folder(table_folder), batch_id)
+    if rec.evolution.added:
+        write_schema(spark, schema, schema_folder(table_folder), runs.number)
     write_batch(table_rows(fits, INGESTED).unionByName(table_rows(outcomes.filter(recovered), RECOVERED)),
-                table_folder, batch_id)
-    held = ["message_id", "publish_time", "data"]
-    write_batch(out.filter(F.col("reason") != "enriched").select(*held, "reason").unionByName(
-        outcomes.filter(~recovered).select(*held, F.col("final_reason").alias("reason"))),
-        quarantine_folder, batch_id)
+                table_folder, runs.number)
+    held = out.filter(F.col("reason") != "enriched").select(*RAW, "reason").unionByName(
+        outcomes.filter(~recovered).select(*RAW, F.col("final_reason").alias("reason")))
+    write_batch(held, quarantine_folder, runs.number)
+    unloaded = spark.read.parquet(f"{quarantine_folder.rstrip('/')}/batch_id={runs.number}").count()
+    runs.finish("enrich and load", out.agg(F.count("*").alias("received")).selectExpr(
+        "received", f"received - {unloaded} as loaded", f"{unloaded}L as quarantined",
+        f"{len(rec.evolution.added)} as added_fields"), out)
     return schema
 
 
@@ -225,13 +245,16 @@ def replay_refused(refused: DataFrame, declared: dict, folder: str) -> dict:
 
     Fields that a destination lacks extend its schema, which is stored beside
     its table (``destination_folder``). Rows that fit are appended to it, the
-    others go to ``folder/quarantine`` with their text and reason. Batches are
-    numbered as in ``enrich_backfill``."""
-    spark = refused.sparkSession
-    batch_id = input_batch(refused.select(F.col("failure_id").alias("message_id")))
+    others go to ``folder/quarantine`` with their text and reason. Refusals that
+    an earlier run has replayed are left out."""
+    spark, quarantine = refused.sparkSession, f"{folder.rstrip('/')}/quarantine"
     tables = {dest: destination_folder(folder, dest) for dest in declared}
-    current = {dest: stored_schema(spark, schema_folder(tables[dest]), schema, but_batch=batch_id)
-               for dest, schema in declared.items()}
+    runs = Runs(spark, quarantine, (*tables.values(), *map(schema_folder, tables.values())))
+    current = {dest: stored_schema(spark, schema_folder(tables[dest]), schema) for dest, schema in declared.items()}
+    refused = materialize(runs.unseen(refused.withColumnRenamed("failure_id", "message_id")).withColumnRenamed(
+        "message_id", "failure_id"), "refused_rows")
+    if runs.last >= 0 and refused.isEmpty():
+        return current
     checked = materialize(classify_by_destination(
         decode_bodies(refused, body="row_json", text=True), current), "replay_checked")
     row = ["failure_id", "destination", "row_json"]
@@ -241,20 +264,22 @@ def replay_refused(refused: DataFrame, declared: dict, folder: str) -> dict:
     recovered = F.col("outcome") == RECOVERED
     fits = checked.filter(F.col("reason") == ACCEPTED).select(*row, "payload", F.lit(INGESTED).alias("origin")).unionByName(
         outcomes.filter(recovered).select(*row, "payload", F.lit(RECOVERED).alias("origin")))
-    # Spark may cast while it reads, before the filters. Rows of other
-    # destinations and refused ones are then null instead of an error.
     for dest, evolution in evolutions.items():
-        write_schema(spark, evolution.schema, schema_folder(tables[dest]), batch_id)
+        if evolution.added:
+            write_schema(spark, evolution.schema, schema_folder(tables[dest]), runs.number)
         typed = fits.filter(F.col("destination") == dest).select(
             F.col("failure_id").alias(ID), F.col("origin").alias(ORIGIN),
-            F.try_variant_get("payload", "$", evolution.schema.ddl()).alias("row"))
-        write_batch(typed.select(ID, ORIGIN, "row.*"), tables[dest], batch_id)
+            typed_row(F.col("payload"), evolution.schema).alias("row"))
+        write_batch(typed.select(ID, ORIGIN, "row.*"), tables[dest], runs.number)
     other = checked.filter(~F.col("reason").isin(ACCEPTED, UNKNOWN_FIELD, TYPE_MISMATCH))
     write_batch(other.select(*row, "reason").unionByName(
-        outcomes.filter(~recovered).select(*row, F.col("final_reason").alias("reason"))),
-        f"{folder.rstrip('/')}/quarantine", batch_id)
+        outcomes.filter(~recovered).select(*row, F.col("final_reason").alias("reason"))), quarantine, runs.number)
+    loaded = fits.count()
+    runs.finish("replay", refused.agg(F.count("*").alias("received")).selectExpr(
+        "received", f"{loaded}L as loaded", f"received - {loaded} as quarantined"),
+        refused.withColumnRenamed("failure_id", "message_id"))
     return {dest: evolution.schema for dest, evolution in evolutions.items()}
 
 
-__all__ = ["enrich", "enrich_and_load", "enrich_backfill", "ingest", "ingest_backfill", "read_table", "read_quarantine",
-           "recover_quarantine", "replay_refused", "destination_folder", "table_rows", "distinct_envelopes", "write_log_batch"]
+__all__ = ["RAW", "enrich", "enrich_and_load", "enrich_backfill", "ingest", "ingest_backfill", "read_table", "read_quarantine",
+           "recover_quarantine", "replay_refused", "destination_folder", "released_folder", "schema_folder", "table_runs", "table_rows", "distinct_envelopes", "write_log_batch"]

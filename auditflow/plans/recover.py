@@ -18,6 +18,7 @@ No group of rows is ever gathered in one task or on the driver.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,10 +27,11 @@ from pyspark.sql import functions as F
 from auditflow.functions import variants as V
 from auditflow.operators.conform import (ACCEPTED, TYPE_MISMATCH, UNKNOWN_FIELD, classify,
                                          classify_by_destination, typed_row)
-from auditflow.operators.evolve import Evolution, evolve, kinds_by_path, refused_paths
+from auditflow.operators.evolve import Evolution, evolve
 from auditflow.operators.infer import infer_paths, node_stats
-from auditflow.operators.walk import nesting_depth, shape_nodes
-from auditflow.sources.schemas import TableSchema
+from auditflow.operators.fold import fold_windows
+from auditflow.operators.walk import shape_nodes
+from auditflow.sources.schemas import TableSchema, join_path
 
 RECOVERED = "recovered"
 STILL_QUARANTINED = "still_quarantined"
@@ -37,23 +39,14 @@ CONFLICT_REASON = "conflict"
 
 
 def recoverable(df: DataFrame, reason: str = "reason") -> DataFrame:
-    return df.filter(F.col(reason).isin(UNKNOWN_FIELD, TYPE_MISMATCH))
+    """Rows refused for their fields, ``conflict`` being the reason of those
+    that an earlier recovery could not load."""
+    return df.filter(F.col(reason).isin(UNKNOWN_FIELD, TYPE_MISMATCH, CONFLICT_REASON))
 
 
-def shape_summary(rejects: DataFrame, id_col: str, by: tuple = (), skip: set = frozenset(),
-                  depth: int | None = None) -> list:
-    """Collected per-group path statistics of the rejects (schema-sized).
-
-    Paths in ``skip`` (tuples) are dropped on the executors before anything
-    is collected.
-    """
-    depth = nesting_depth(rejects) if depth is None else depth
-    docs = shape_nodes(rejects, keep=[id_col, *by], depth=depth)
-    stats = node_stats(docs, by)
-    if skip:
-        keys = F.array(*[F.lit("\x1f".join(p)) for p in sorted(skip)])
-        stats = stats.filter(~F.array_contains(keys, F.array_join("parts", "\x1f")))
-    return stats.collect()
+def shape_summary(rejects: DataFrame, id_col: str, by: tuple = ()) -> list:
+    """Collected per-group path statistics of the rejects (schema-sized)."""
+    return node_stats(shape_nodes(rejects, keep=[id_col, *by]), by).collect()
 
 
 def refused_summary(rejects: DataFrame, by: tuple = ()) -> list:
@@ -67,7 +60,7 @@ def _parts(path: str) -> tuple:
 
 
 def _outcome(orig: Column, now: Column) -> tuple:
-    ok = orig.isin(UNKNOWN_FIELD, ACCEPTED) & (now == ACCEPTED)
+    ok = (orig != TYPE_MISMATCH) & (now == ACCEPTED)
     outcome = F.when(ok, RECOVERED).otherwise(STILL_QUARANTINED)
     reason = (F.when(ok, F.lit(None).cast("string"))
               .when(orig == TYPE_MISMATCH, TYPE_MISMATCH).otherwise(CONFLICT_REASON))
@@ -133,16 +126,16 @@ def recover_by_destination(rejects: DataFrame, declared: dict, id_col: str = "fa
 
 @dataclass
 class WindowedRecovery:
-    """Window-by-window recovery: per-window evolutions in time order and
-    the per-row outcomes under the schema each row's window left."""
+    """Window-by-window recovery: the fields ``added`` as ``(window, parts,
+    field_type, mode)`` in the order they were, the ``final`` schema and the
+    per-row outcomes under the schema each row's window left."""
 
-    steps: list
+    added: list
     final: TableSchema
-    added_at: dict
     outcomes: DataFrame
 
 
-def recover_windows(rejects: DataFrame, current: TableSchema, id_col: str = "message_id",
+def recover_windows(rejects: DataFrame, current: TableSchema | None, id_col: str = "message_id",
                     window: str = "window_start", keep: tuple = ()) -> WindowedRecovery:
     """Evolve ``current`` window after window (ascending ``window``), each
     window's rejects inferred together and seeded with the schema the
@@ -152,47 +145,23 @@ def recover_windows(rejects: DataFrame, current: TableSchema, id_col: str = "mes
     Schemas only grow, so that is: it conforms to the final schema and
     every path it uses was added no later than its window. The second test
     is one array expression per row against a map of addition times, so
-    the whole batch is decided in a single pass.
+    the whole batch is decided in a single pass. Only the added fields reach
+    the driver, not the windows. ``rejects`` must be a stored table.
     """
-    # Declared paths never change and their refusals come from the findings,
-    # so only undeclared paths are summarised per window: the collected rows
-    # grow with windows times new paths, not with rows.
-    depth = nesting_depth(rejects)
-    declared = {f.parts for f in current.flat()}
-    stats = shape_summary(rejects, id_col, by=(window,), skip=declared, depth=depth)
-    refused = refused_summary(rejects, by=(window,))
-    by_window: dict = {}
-    for r in stats:
-        by_window.setdefault(r[window], []).append(r)
-    refused_by: dict = {}
-    for r in refused:
-        refused_by.setdefault(r[window], set()).add(_parts(r.path))
-    steps = []
-    schema = current
-    base = {f.parts for f in current.flat()}
-    for key in sorted(by_window):
-        rows = by_window[key]
-        inferred = infer_paths(rows, {f.parts for f in schema.flat()})
-        bad = refused_paths(schema, kinds_by_path(rows), base, refused_by.get(key, set()))
-        evo = evolve(schema, inferred, bad)
-        steps.append((key, evo))
-        schema = evo.schema
-    added_at = {}
-    for key, evo in steps:
-        for s in evo.added:
-            added_at.setdefault(s.parts, key)
-    final = schema
-    docs = shape_nodes(rejects, keep=[id_col, *keep, window, "payload", "reason"], depth=depth)
-    if added_at:
-        keys = []
-        for parts, at in added_at.items():
-            keys += [F.lit("\x1f".join(parts)), F.lit(at).cast("timestamp")]
+    docs = shape_nodes(rejects, keep=[id_col, *keep, window, "payload", "reason"])
+    added = sorted(fold_windows(node_stats(docs.select(window, "nodes"), (window,)), current, window).collect(),
+                   key=lambda r: (r[0], join_path(r.parts).encode("utf-8")))
+    fields = [(f.order, f.parts, f.field_type, f.mode) for f in (current.flat() if current else [])]
+    last = max((order for order, *_ in fields), default=0)
+    final = TableSchema.from_rows(fields + [(last + i, tuple(r.parts), r.field_type, r.mode)
+                                            for i, r in enumerate(added, 1)])
+    latest = F.lit(None).cast("timestamp")
+    if added:
+        keys = [part for r in added for part in (F.lit("\x1f".join(r.parts)), F.lit(r[0]).cast("timestamp"))]
         times = F.create_map(*keys)
         latest = F.aggregate(
-            "nodes", F.lit(None).cast("timestamp"),
+            "nodes", latest,
             lambda acc, n: F.greatest(acc, F.try_element_at(times, F.array_join(n["parts"], "\x1f"))))
-    else:
-        latest = F.lit(None).cast("timestamp")
     staged = docs.withColumn("_latest", latest).withColumn("status", F.lit(V.OK)).drop("nodes")
     again = classify(staged.withColumnRenamed("reason", "_orig"), final)
     in_time = F.col("_latest").isNull() | (F.col("_latest") <= F.col(window))
@@ -201,8 +170,18 @@ def recover_windows(rejects: DataFrame, current: TableSchema, id_col: str = "mes
         id_col, *keep, window, F.col("_orig").alias("reason"), outcome.alias("outcome"),
         reason.alias("final_reason"),
         F.when(outcome == RECOVERED, typed_row(F.col("payload"), final)).alias("row"))
-    return WindowedRecovery(steps, final, added_at, outcomes)
+    return WindowedRecovery([(r[0], tuple(r.parts), r.field_type, r.mode) for r in added], final, outcomes)
+
+
+def window_report(rec: WindowedRecovery, window: str = "window_start") -> DataFrame:
+    """Per window: rejects ``received``, ``loaded`` and still ``quarantined``,
+    and the number of fields it added."""
+    counts = Counter(at for at, *_ in rec.added)
+    added = rec.outcomes.sparkSession.createDataFrame(list(counts.items()), f"{window} timestamp, added_fields int")
+    return rec.outcomes.groupBy(window).agg(
+        F.count("*").alias("received"), F.count_if(F.col("outcome") == RECOVERED).alias("loaded"),
+        F.count_if(F.col("outcome") != RECOVERED).alias("quarantined")).join(added, window, "left").fillna(0, ["added_fields"])
 
 
 __all__ = ["RECOVERED", "STILL_QUARANTINED", "CONFLICT_REASON", "Recovery", "recover_batch",
-           "recover_by_destination", "WindowedRecovery", "recover_windows", "recoverable"]
+           "recover_by_destination", "WindowedRecovery", "recover_windows", "recoverable", "window_report"]

@@ -3,6 +3,9 @@ table schema, recovery runs and their reports."""
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,11 +16,11 @@ from auditflow.operators.conform import TYPE_MISMATCH, classify, leaf_fill
 from auditflow.operators.decode import decode_bodies
 from auditflow.operators.evolve import evolve
 from auditflow.operators.infer import CONFLICT, infer_paths
-from auditflow.operators.walk import depth_sql, leaf_nodes
+from auditflow.operators.walk import leaf_nodes
 from auditflow.operators.windows import assign_windows
 from auditflow.plans import jobs, tables
 from auditflow.plans.recover import (CONFLICT_REASON, RECOVERED, recover_windows, refused_summary,
-                                     shape_summary)
+                                     shape_summary, window_report)
 from auditflow.sources.schemas import declared_schemas
 from auditflow.sources.sinks import read_log
 from auditflow.session import materialize, run_folder, shared_dir
@@ -36,8 +39,7 @@ def reject_rows(spark: SparkSession, folder: str, schema=None) -> DataFrame:
     # accepted rows travel as id and reason alone.
     rows = msgs.select("message_id", "publish_time", "status", "reason",
                        F.when(reject, F.col("payload")).alias("payload"),
-                       F.when(reject, F.col("findings")).alias("findings"),
-                       F.when(reject, F.expr(depth_sql("payload"))).alias("_depth"))
+                       F.when(reject, F.col("findings")).alias("findings"))
     kept = tables.distinct_then_keep(rows, reject)
     return materialize(kept, "rejects")
 
@@ -122,7 +124,7 @@ def recover_quarantine_batch(spark: SparkSession, folder: str) -> DataFrame:
     declared = tables.entries_schema(spark, folder)
     jobs.ingest_backfill(tables.messages(spark, folder), declared, f"{base}/table",
                          f"{base}/quarantine")
-    rec = jobs.recover_quarantine(spark, f"{base}/table", f"{base}/quarantine", declared, 1,
+    rec = jobs.recover_quarantine(spark, f"{base}/table", f"{base}/quarantine", declared,
                                   f"{base}/load_report")
     return rec.outcomes.select("message_id", "outcome", F.col("final_reason").alias("reason"))
 
@@ -134,7 +136,7 @@ def append_evolving(spark: SparkSession, folder: str) -> DataFrame:
     declared = tables.entries_schema(spark, folder)
     jobs.ingest_backfill(tables.messages(spark, folder), declared, f"{base}/table",
                          f"{base}/quarantine")
-    rec = jobs.recover_quarantine(spark, f"{base}/table", f"{base}/quarantine", declared, 1,
+    rec = jobs.recover_quarantine(spark, f"{base}/table", f"{base}/quarantine", declared,
                                   f"{base}/load_report")
     table = jobs.read_table(spark, f"{base}/table", rec.schema)
     old = {f.parts for f in declared.flat()}
@@ -185,22 +187,17 @@ def _windowed(spark: SparkSession, folder: str, minutes: float = 0.1):
 
 
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
-    rec = _windowed(spark, folder)
-    added = {key: len(evo.added) for key, evo in rec.steps}
-    per = (rec.outcomes.groupBy("window_start")
-           .agg(F.count("*").alias("received"),
-                F.count_if(F.col("outcome") == RECOVERED).alias("loaded"),
-                F.count_if(F.col("outcome") != RECOVERED).alias("quarantined")))
-    counts = spark.createDataFrame([(k, v) for k, v in added.items()],
-                                   "window_start timestamp, added_fields int")
-    return per.join(counts, "window_start", "left").select(
-        "window_start", "received", "loaded", "quarantined",
-        F.coalesce("added_fields", F.lit(0)).alias("added_fields"))
+    return window_report(_windowed(spark, folder))
 
 
 def schema_evolution_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """The windows that added fields, how many, and the schema's size after."""
     rec = _windowed(spark, folder)
-    rows = [(key, len(evo.added), len(evo.schema)) for key, evo in rec.steps if evo.added]
+    rows, size = [], len(rec.final) - len(rec.added)
+    for at, fields in groupby(rec.added, itemgetter(0)):
+        added = len(list(fields))
+        size += added
+        rows.append((at, added, size))
     return spark.createDataFrame(rows, "window_start timestamp, added int, fields_after int")
 
 
@@ -257,7 +254,7 @@ def quarantine_backlog(spark: SparkSession, folder: str) -> DataFrame:
     declared = tables.entries_schema(spark, folder)
     jobs.ingest_backfill(tables.messages(spark, folder), declared, f"{base}/table",
                          f"{base}/quarantine")
-    jobs.recover_quarantine(spark, f"{base}/table", f"{base}/quarantine", declared, 1,
+    jobs.recover_quarantine(spark, f"{base}/table", f"{base}/quarantine", declared,
                             f"{base}/load_report")
     held = jobs.read_quarantine(spark, f"{base}/quarantine")
     return (held.groupBy(utc_day(F.col("publish_time")).alias("day"), "reason")

@@ -1,15 +1,16 @@
 """Sinks: the typed table, the quarantine and the structured log.
 
 The table is a Parquet folder with one sub-folder per batch
-(``batch_id=N``). A batch is written with overwrite, so replaying batch N
-replaces its own rows instead of adding copies; every batch is written with
-the full schema current at that time. Since schemas only grow, reading the
+(``batch_id=N``, see ``runs``). A batch is written with overwrite, so
+replaying batch N replaces its own rows instead of adding copies; every batch
+is written with the full schema current at that time. Since schemas only grow, reading the
 whole folder with the newest schema gives nulls for new fields in older
 rows, inside lists of records too.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,19 +19,6 @@ from auditflow.sources.schemas import TableSchema
 
 LOG_NAME = "enriched_log"
 
-# Streams count their batches from 0. Batches of stored input and of
-# recoveries have numbers of their own above these.
-RECOVERIES = 1 << 61
-STORED_INPUTS = 1 << 62
-
-
-def input_batch(messages: DataFrame) -> int:
-    """Batch number of a stored input, from its message ids: another input
-    gets another batch, and the same input replaces its own."""
-    ids = F.xxhash64(F.bit_xor(F.xxhash64("message_id")), F.count("*"))
-    return STORED_INPUTS | messages.agg(ids).first()[0] & (STORED_INPUTS - 1)
-
-
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one batch under ``folder/batch_id=N``, replacing an earlier
     attempt of the same batch."""
@@ -53,23 +41,29 @@ def write_schema(spark: SparkSession, schema: TableSchema, folder: str, batch_id
         rows, "field_order int, parts array<string>, field_type string, mode string"), folder, batch_id)
 
 
-def stored_schema(spark: SparkSession, folder: str, declared: TableSchema,
-                  but_batch: int | None = None) -> TableSchema:
-    """The newest schema of a table: schemas only grow, so that is the one of
-    most fields. ``declared`` if none is stored yet. Leaving out a batch gives
-    what its earlier attempt started from."""
+def read_stored(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame | None:
+    """What a folder holds, or ``None`` if nothing has been written there."""
     try:
-        stored = spark.read.parquet(folder)
-    except Exception as err:  # nothing evolved yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+        return (spark.read.schema(schema) if schema else spark.read).parquet(folder)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def stored_schema(spark: SparkSession, folder: str, declared: TableSchema | None,
+                  upto: int | None = None) -> TableSchema | None:
+    """The newest schema of a table, that of batch ``upto`` at the latest;
+    ``declared`` if none is stored yet."""
+    stored = read_stored(spark, folder)
+    if stored is None:
         return declared
-    if but_batch is not None:
-        stored = stored.where(F.col("batch_id") != but_batch)
-    newest = stored.groupBy("batch_id").count().orderBy(F.desc("count"), "batch_id").first()
+    if upto is not None:
+        stored = stored.where(F.col("batch_id") <= upto)
+    newest = stored.agg(F.max("batch_id")).first()[0]
     if newest is None:
         return declared
-    rows = stored.where(F.col("batch_id") == newest["batch_id"]).collect()
+    rows = stored.where(F.col("batch_id") == newest).collect()
     return TableSchema.from_rows([(r.field_order, r.parts, r.field_type, r.mode) for r in rows])
 
 

@@ -1,11 +1,9 @@
 """Structured Streaming versions of the jobs.
 
-Every job reads messages under the envelope schema, drops redelivered
-copies with state keyed by ``message_id`` (kept for good, so that no
-redelivery comes too late), and hands each micro-batch to the same batch operators through ``foreachBatch``. Each micro-batch is
-written as its own ``batch_id=N`` folder with overwrite, and the checkpoint
-records which batches finished: a batch replayed after a failure or restart
-replaces its own output, so nothing is lost or written twice.
+The jobs that append to tables and logs hand each micro-batch to the batch job
+through ``foreachBatch``. It asks the outputs which messages they already hold,
+so redeliveries count once however late they come, whoever loaded them first,
+and a micro-batch replayed after a failure or restart adds nothing twice.
 
 Inside ``foreachBatch`` the micro-batch is a batch DataFrame, so adaptive
 execution (skew splitting, broadcast conversion) applies there too.
@@ -22,16 +20,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from auditflow.functions import variants as V
 from auditflow.functions.times import fixed_window
-from auditflow.operators.conform import ACCEPTED, classify, typed_row
 from auditflow.operators.decode import decode_bodies, top_level_insert_id
 from auditflow.operators.dimension import (DEFAULT_BROADCAST_LIMIT, dimension_bytes,
                                            latest_projects)
 from auditflow.operators.labels import lookup_key
-from auditflow.operators.windows import assign_windows
 from auditflow.plans import jobs
-from auditflow.plans.recover import RECOVERED, recover_windows, recoverable
+from auditflow.plans.growing import load_in_windows
 from auditflow.sources.schemas import TableSchema
-from auditflow.sources.sinks import stored_schema, write_batch, write_schema
+from auditflow.sources.sinks import write_batch
+
 
 def distinct_stream(messages: DataFrame) -> DataFrame:
     """Drop redelivered copies of a message, however late they come. Every
@@ -71,20 +68,11 @@ def start_enrich(messages: DataFrame, log_folder: str, quarantine_folder: str, c
     if (dimension is None) == (refresh is None):
         raise ValueError("give exactly one of dimension and refresh")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        dim = refresh() if refresh is not None else dimension
-        out = jobs.enrich(batch, dimension=dim, distinct=False, broadcast_limit=None).persist()
-        try:
-            if out.isEmpty():  # a batch that only advances the watermark
-                return
-            jobs.write_log_batch(out.filter(F.col("reason") == "enriched"), log_folder, batch_id)
-            write_batch(out.filter(F.col("reason") != "enriched")
-                        .select("message_id", "publish_time", "data", "reason"),
-                        quarantine_folder, batch_id)
-        finally:
-            out.unpersist()
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        jobs.enrich_backfill(batch, None, log_folder, quarantine_folder, broadcast_limit=None,
+                             dimension=refresh() if refresh is not None else dimension)
 
-    return _start(distinct_stream(messages), handle, checkpoint, **trigger)
+    return _start(messages, handle, checkpoint, **trigger)
 
 
 def start_ingest(messages: DataFrame, schema: TableSchema, table_folder: str,
@@ -93,77 +81,25 @@ def start_ingest(messages: DataFrame, schema: TableSchema, table_folder: str,
     """Streaming ingestion under a schema taken once at start: accepted rows
     to the typed table, all others to the quarantine; never retried."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        out = jobs.ingest(batch, schema, distinct=False).persist()
-        try:
-            if out.isEmpty():  # a batch that only advances the watermark
-                return
-            write_batch(jobs.table_rows(out.filter(F.col("reason") == ACCEPTED), jobs.INGESTED),
-                        table_folder, batch_id)
-            write_batch(out.filter(F.col("reason") != ACCEPTED)
-                        .select("message_id", "publish_time", "data", "reason"),
-                        quarantine_folder, batch_id)
-        finally:
-            out.unpersist()
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        jobs.ingest_backfill(batch, schema, table_folder, quarantine_folder)
 
-    return _start(distinct_stream(messages), handle, checkpoint, **trigger)
+    return _start(messages, handle, checkpoint, **trigger)
 
 
 def start_recover(messages: DataFrame, declared: TableSchema, table_folder: str,
-                  quarantine_folder: str, report_folder: str, schema_log: str, checkpoint: str,
-                  minutes: float = 0.1,
-                  **trigger) -> StreamingQuery:
+                  quarantine_folder: str, report_folder: str, checkpoint: str,
+                  minutes: float = 0.1, **trigger) -> StreamingQuery:
     """Streaming ingestion with recovery: within each micro-batch the
     rejects are grouped in arrival windows (``publish_time`` stands for
     arrival) and, window after window, extend the table schema by new
-    fields; rejects that then fit are loaded into the same table.
-
-    Each batch is seeded with the schema the previous batch left and
-    writes its table rows under the schema it leaves, plus a load report
-    per window and its schema to ``schema_log``.
+    fields; rejects that then fit are loaded into the same table. Each
+    micro-batch is one run of ``load_in_windows``.
     """
-    spark = messages.sparkSession
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        load_in_windows(batch, declared, table_folder, quarantine_folder, report_folder, minutes)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        out = classify(decode_bodies(batch), declared).persist()
-        try:
-            if out.isEmpty():  # a batch that only advances the watermark
-                return
-            current = stored_schema(spark, schema_log, declared, but_batch=batch_id)
-            rejects = assign_windows(recoverable(out), "publish_time", minutes)
-            rec = recover_windows(rejects, current)
-            final = rec.final
-            outcomes = rec.outcomes.persist()
-            accepted = out.filter(F.col("reason") == ACCEPTED).select(
-                "message_id", typed_row(F.col("payload"), final).alias("row"))
-            loaded = outcomes.filter(F.col("outcome") == RECOVERED).select("message_id", "row")
-            table = (jobs.table_rows(accepted, jobs.INGESTED)
-                     .unionByName(jobs.table_rows(loaded, RECOVERED)))
-            write_batch(table, table_folder, batch_id)
-            held = outcomes.filter(F.col("outcome") != RECOVERED).select(
-                "message_id", F.col("final_reason").alias("reason"))
-            failed = out.filter(~F.col("reason").isin(ACCEPTED, "unknown_field", "type_mismatch"))
-            raw = out.select("message_id", "publish_time", "data")
-            quarantine = (failed.select("message_id", "publish_time", "data", "reason")
-                          .unionByName(held.join(raw, "message_id")
-                                       .select("message_id", "publish_time", "data", "reason")))
-            write_batch(quarantine, quarantine_folder, batch_id)
-            added = {key: len(evo.added) for key, evo in rec.steps}
-            counts = spark.createDataFrame([(k, v) for k, v in added.items()],
-                                           "window_start timestamp, added_fields int")
-            report = (outcomes.groupBy("window_start")
-                      .agg(F.count("*").alias("received"),
-                           F.count_if(F.col("outcome") == RECOVERED).alias("loaded"),
-                           F.count_if(F.col("outcome") != RECOVERED).alias("quarantined"))
-                      .join(counts, "window_start", "left")
-                      .fillna(0, ["added_fields"]))
-            write_batch(report, report_folder, batch_id)
-            write_schema(spark, final, schema_log, batch_id)
-            outcomes.unpersist()
-        finally:
-            out.unpersist()
-
-    return _start(distinct_stream(messages), handle, checkpoint, **trigger)
+    return _start(messages, handle, checkpoint, **trigger)
 
 
 def start_dedupe_entries(messages: DataFrame, out_folder: str, checkpoint: str,

@@ -29,7 +29,7 @@ def test_inputs_stay_and_repeats_add_nothing(spark, small, scratch):
     assert stored() == both
 
     def recover() -> tuple[set[int], int]:
-        jobs.recover_quarantine(spark, table, quarantine, schema, 0, f"{scratch}/report")
+        jobs.recover_quarantine(spark, table, quarantine, schema, f"{scratch}/report")
         return stored(), jobs.read_quarantine(spark, quarantine).count()
 
     once = recover()

@@ -28,7 +28,7 @@ def test_two_batches_evolve_in_order(spark, scratch):
     second = [_msg(4, 30, {"insertId": "d", "extra": 7}), _msg(5, 31, {"insertId": 5, "more": [1]}),
               _msg(6, 32, {"insertId": {"bad": 1}})]
     outputs = dict(table_folder=f"{scratch}/table", quarantine_folder=f"{scratch}/quarantine",
-                   report_folder=f"{scratch}/report", schema_log=f"{scratch}/schema",
+                   report_folder=f"{scratch}/report",
                    checkpoint=f"{scratch}/checkpoint")
     for rows in (first, second):
         spark.createDataFrame(rows, ENVELOPE).write.mode("append").parquet(src)
@@ -40,7 +40,7 @@ def test_two_batches_evolve_in_order(spark, scratch):
     # clashes with it and stays held. Batch 2 keeps INTEGER and adds "more".
     assert table == {1: "ingested", 2: "recovered", 4: "recovered", 5: "recovered"}
     assert held == {3: "conflict", 6: "type_mismatch"}
-    schema = spark.read.parquet(outputs["schema_log"])
+    schema = spark.read.parquet(jobs.schema_folder(outputs["table_folder"]))
     last = schema.filter(F.col("batch_id") == schema.agg(F.max("batch_id")).first()[0])
     fields = {tuple(r.parts): (r.field_type, r.mode) for r in last.collect()}
     assert fields[("extra",)] == ("INTEGER", "NULLABLE")

@@ -12,7 +12,7 @@ import model
 from auditflow.operators.decode import decode_bodies
 from auditflow.operators.evolve import evolve
 from auditflow.operators.infer import infer_paths
-from auditflow.operators.walk import leaf_nodes, nesting_depth
+from auditflow.operators.walk import leaf_nodes, shape_nodes
 from auditflow.plans import recover_queries as R
 from auditflow.plans.recover import RECOVERED, recover_batch, shape_summary
 from auditflow.operators.conform import classify
@@ -29,9 +29,14 @@ def _infer(spark, bodies, existing=frozenset()):
     return infer_paths(shape_summary(docs, "message_id"), existing)
 
 
-def test_nesting_depth(spark):
-    docs = _docs(spark, ['{"a": 1}', '{"a": {"b": [{"c": 1}]}}', '{"a`<b": {}}'])
-    assert nesting_depth(docs) == 4
+def test_walk_reaches_every_value(spark):
+    # Made-up records: keys like type names, lists that mix kinds above deeper
+    # values, and one nested 500 deep.
+    bodies = ['{"a": 1}', '{"a": {"b": [{"c": 1}]}}', '{"a`<b": {}, "VARIANT": 2}', "{}",
+              '{"a": [1, "x", {"b": [[{"c": null}], {"d": {"e": true}}]}]}', '{"a":' * 500 + "1" + "}" * 500]
+    rows = shape_nodes(_docs(spark, bodies), ["message_id"]).collect()
+    found = {r.message_id: {(tuple(n.parts), n.alevel, n.kind) for n in r.nodes} for r in rows}
+    assert found == {i: model.shape(json.loads(body)) for i, body in enumerate(bodies)}
 
 
 def test_leaf_walk_matches_model(spark):

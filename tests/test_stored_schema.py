@@ -21,20 +21,20 @@ def test_later_recovery_keeps_the_types_of_earlier_ones(spark, scratch):
                 for i, body in bodies.items()]
         jobs.ingest_backfill(spark.createDataFrame(rows, ENVELOPE), declared, table, quarantine)
 
-    def recover(batch: int) -> tuple[dict, set, dict]:
-        jobs.recover_quarantine(spark, table, quarantine, declared, batch, f"{scratch}/report")
+    def recover() -> tuple[dict, set, dict]:
+        jobs.recover_quarantine(spark, table, quarantine, declared, f"{scratch}/report")
         schema = stored_schema(spark, jobs.schema_folder(table), declared)
         return ({f.path: f.field_type for f in schema.flat()},
                 {row["message_id"] for row in jobs.read_quarantine(spark, quarantine).collect()},
                 {row[jobs.ID]: row["extra"] for row in jobs.read_table(spark, table, schema).collect()})
 
     arrive({1: {"insertId": "a"}, 2: {"insertId": "b", "extra": 1}})
-    assert recover(1) == ({"insertId": "STRING", "extra": "INTEGER"}, set(), {1: None, 2: 1})
+    assert recover() == ({"insertId": "STRING", "extra": "INTEGER"}, set(), {1: None, 2: 1})
     arrive({3: {"insertId": "c", "extra": "text"}, 4: {"insertId": "d", "extra": 4},
             5: {"insertId": "e", "extra": 5, "more": True}})
     later = ({"insertId": "STRING", "extra": "INTEGER", "more": "BOOLEAN"}, {3}, {1: None, 2: 1, 4: 4, 5: 5})
-    assert recover(2) == later
-    assert recover(2) == later
+    assert recover() == later
+    assert recover() == later
 
 
 def test_enriched_records_reach_log_table_and_quarantine(spark, small, scratch):
