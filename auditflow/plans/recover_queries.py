@@ -16,12 +16,12 @@ from auditflow.operators.conform import TYPE_MISMATCH, classify, leaf_fill
 from auditflow.operators.decode import decode_bodies
 from auditflow.operators.evolve import evolve
 from auditflow.operators.infer import CONFLICT, infer_paths
-from auditflow.operators.walk import leaf_nodes
+from auditflow.operators.walk import leaf_nodes, shape_nodes
 from auditflow.operators.windows import assign_windows
 from auditflow.plans import jobs, tables
 from auditflow.plans.recover import (CONFLICT_REASON, RECOVERED, recover_windows, refused_summary,
                                      shape_summary, window_report)
-from auditflow.sources.schemas import declared_schemas
+from auditflow.sources.schemas import PLACEHOLDER, declared_schemas, join_path
 from auditflow.sources.sinks import read_log
 from auditflow.session import materialize, run_folder, shared_dir
 
@@ -179,11 +179,14 @@ def replay_failed_inserts(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def _windowed(spark: SparkSession, folder: str, minutes: float = 0.1):
+def _windowed_rejects(spark: SparkSession, folder: str, minutes: float = 0.1):
     declared = tables.entries_schema(spark, folder)
-    rejects = reject_rows(spark, folder, declared)
-    windowed = materialize(assign_windows(rejects, "publish_time", minutes), "windowed_rejects")
-    return recover_windows(windowed, declared)
+    windowed = materialize(assign_windows(reject_rows(spark, folder, declared), "publish_time", minutes), "windowed_rejects")
+    return windowed, recover_windows(windowed, declared)
+
+
+def _windowed(spark: SparkSession, folder: str):
+    return _windowed_rejects(spark, folder)[1]
 
 
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,6 +204,23 @@ def schema_evolution_sequence(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "window_start timestamp, added int, fields_after int")
 
 
+def recovery_field_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """The window that added each field, and the first message there to carry
+    it. A stand-in for an empty record is carried by the record's messages."""
+    rejects, rec = _windowed_rejects(spark, folder)
+    fields = [(join_path(parts), field_type, mode, at, list(parts[:-1] if parts[-1] == PLACEHOLDER else parts))
+              for at, parts, field_type, mode in rec.added]
+    added = spark.createDataFrame(
+        fields, "path string, field_type string, mode string, window_start timestamp, parts array<string>")
+    growing = added.select("window_start").distinct()
+    nodes = shape_nodes(rejects.join(growing, "window_start", "left_semi"), ["message_id", "publish_time", "window_start"])
+    carried = nodes.select("message_id", "publish_time", "window_start", F.explode(F.array_distinct("nodes.parts")).alias("parts"))
+    return carried.join(added, ["window_start", "parts"]).groupBy("path", "field_type", "mode", "window_start").agg(
+        F.min(F.struct("publish_time", "message_id")).alias("first")).select(
+            "path", "field_type", "mode", "window_start", F.col("first.message_id").alias("first_message_id"),
+            F.col("first.publish_time").alias("first_publish_time"))
+
+
 def enriched_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every leaf of every enriched record, with its compact JSON."""
     shared_dir(spark)
