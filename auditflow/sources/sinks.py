@@ -67,10 +67,11 @@ def stored_schema(spark: SparkSession, folder: str, declared: TableSchema | None
     return TableSchema.from_rows([(r.field_order, r.parts, r.field_type, r.mode) for r in rows])
 
 
-def log_entries(records: DataFrame, payload: str = "payload", log_name: str = LOG_NAME) -> DataFrame:
+def log_entries(records: DataFrame, payload: str = "payload", log_name: str = LOG_NAME,
+                keep: tuple = ()) -> DataFrame:
     """One JSON line per record: the log name, the message id and the whole
-    record as a structured payload."""
-    return records.select(F.to_json(F.struct(
+    record as a structured payload; beside it the columns ``keep``."""
+    return records.select(*keep, F.to_json(F.struct(
         F.lit(log_name).alias("log_name"), F.col("message_id"),
         F.col(payload).alias("payload"))).alias("value"))
 
