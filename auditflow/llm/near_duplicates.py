@@ -28,12 +28,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditflow.llm.components import components
-from auditflow.llm.words import numbers_of, sequence_numbers, word_numbers
+from auditflow.llm.words import in_small_parts, numbers_of, sequence_numbers
 from auditflow.session import materialize
 
 HASHES = 256
 _BATCH = 32
-_WORDS = word_numbers()
 
 
 def shingle_set(text: str | None, length: int) -> np.ndarray:
@@ -42,7 +41,7 @@ def shingle_set(text: str | None, length: int) -> np.ndarray:
     words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    return np.unique(sequence_numbers(numbers_of(words, _WORDS), min(length, len(words))))
+    return np.unique(sequence_numbers(numbers_of(words), min(length, len(words))))
 
 
 def shared(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
@@ -110,7 +109,7 @@ def sketch(docs: DataFrame, length: int, id_col: str, text_col: str) -> DataFram
                 "signature": pa.array([signature(one).tobytes() for one in sets])})
 
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(
-        run, "id long, n_shingles long, digest binary, signature binary")
+        in_small_parts(run), "id long, n_shingles long, digest binary, signature binary")
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -155,7 +154,8 @@ def _compared(pairs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns],
                                              names=["a", "b", "common", "total"])
 
-    return met.select("a", "b", "id", "text").mapInArrow(run, "a long, b long, common long, total long")
+    return met.select("a", "b", "id", "text").mapInArrow(
+        in_small_parts(run), "a long, b long, common long, total long")
 
 
 def repeated_ids(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -209,7 +209,7 @@ def _anchors(compared: DataFrame) -> DataFrame:
         "id", "near.*")
 
 
-def _still_apart(members: DataFrame, details: DataFrame, rows: int, least: list[int], farthest: float, block: int = 1024) -> DataFrame:
+def _still_apart(members: DataFrame, details: DataFrame, rows: int, least: list[int], farthest: float, block: int = 512) -> DataFrame:
     """Pairs in the same bucket but different components that stay possible.
 
     The distance of shingle sets obeys the triangle inequality: two documents
@@ -237,7 +237,7 @@ def _still_apart(members: DataFrame, details: DataFrame, rows: int, least: list[
                             F.lit(1).alias("side"), *columns)
     cells = others.unionByName(everyone).repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j", "side")
 
-    def compare(cell: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def compare(cell: pa.Table) -> np.ndarray:
         side = cell["side"].to_numpy()
         ids, parts = cell["id"].to_numpy(), cell["component"].to_numpy()
         signatures, band = _matrix(cell["signature"]), cell["band"][0].as_py()
@@ -255,13 +255,14 @@ def _still_apart(members: DataFrame, details: DataFrame, rows: int, least: list[
             same = (signatures[to, :size] == signatures[at, :size]).reshape(len(to), HASHES // rows, rows).all(2)
             to = to[same.argmax(1) == band]
             found.append(np.stack([np.minimum(ids[at], ids[to]), np.maximum(ids[at], ids[to])], 1))
-        return np.concatenate(found).T
+        place = [np.full(sum(map(len, found)), cell[name][0].as_py(), np.int64) for name in ("bucket", "i", "j")]
+        return np.stack([*np.concatenate(found).T, *place])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
 
         def result(cell: pa.Table) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(column) for column in compare(cell)], names=["a", "b"])
+            return pa.RecordBatch.from_arrays([pa.array(column) for column in compare(cell)], names=["a", "b", "bucket", "i", "j"])
 
         for batch in batches:
             table = pa.Table.from_batches([batch])
@@ -277,7 +278,45 @@ def _still_apart(members: DataFrame, details: DataFrame, rows: int, least: list[
         if held := [table for table in held if len(table)]:
             yield result(pa.concat_tables(held))
 
-    return cells.mapInArrow(run, "a long, b long").distinct()
+    found = cells.mapInArrow(run, "a long, b long, bucket long, i long, j long")
+    return found.groupBy("a", "b").agg(F.min(F.struct("bucket", "i", "j")).alias("cell"))
+
+
+def _links_by_cell(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links among ``pairs``, compared on their full shingle sets.
+
+    Each text goes once to a cell, however many of the cell's pairs it is in.
+    Pairs that earlier links of the cell have joined need no comparison, so the
+    links of a cell form no circles.
+    """
+    ends = pairs.select("cell", F.explode(F.array("a", "b")).alias("id")).distinct()
+    rows = ends.join(texts, "id").unionByName(pairs.select("cell", "a", "b"), allowMissingColumns=True)
+    cells = rows.select(F.to_json("cell").alias("cell"), F.coalesce("a", F.lit(-1 << 63)).alias("a"), "b", "id", "text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, sets, above = None, {}, {}
+
+        def top(one: int) -> int:
+            while above.get(one, one) != one:
+                above[one] = one = above.get(above[one], above[one])
+            return one
+
+        for batch in batches:
+            found = []
+            for place, a, b, one, text in zip(*(column.to_pylist() for column in batch.columns)):
+                if place != cell:
+                    cell, sets, above = place, {}, {}
+                if b is None:
+                    sets[one] = shingle_set(text, length)
+                elif top(a) != top(b):
+                    common, total = shared(sets[a], sets[b])
+                    if common * 100 >= total * percent:
+                        above[top(a)] = top(b)
+                        found.append((a, b))
+            yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in found], pa.int64()) for i in range(2)], names=["a", "b"])
+
+    return cells.repartition("cell").sortWithinPartitions("cell", F.col("b").isNotNull()).select(
+        "cell", "a", "b", "id", "text").mapInArrow(in_small_parts(run), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, miss: float = 1e-3,
@@ -316,7 +355,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, miss: f
         "id", "signature", F.coalesce("anchor", "id").alias("anchor"),
         F.coalesce("distance", F.lit(0.0)).alias("distance"))
     apart = _still_apart(members, details, rows, least, 1 - similarity + 1e-9)
-    labels = _joined(labels, _compared(apart, texts, length).where(linked))
+    labels = _joined(labels, _links_by_cell(materialize(apart, "apart"), texts, length, percent))
     joined = _labelled(classes.select("digest", "id"), labels).select("digest", "component")
     found = sketches.join(joined, "digest", "left").select(
         F.col("id").alias(id_col), "n_shingles",

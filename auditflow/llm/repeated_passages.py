@@ -23,17 +23,17 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditflow.llm.words import numbers_of, sequence_numbers, word_numbers
+from auditflow.llm.words import in_small_parts, numbers_of, sequence_numbers
 from auditflow.session import materialize
 
 # Minimisers with at least this share of all strings are dealt by window, so
 # there are at most as many of them as its inverse.
 _FREQUENT = 1 / 4096
 _BLOCK_BITS = 15  # of bitmap_construct_agg
-_WORDS = word_numbers(1)
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -45,7 +45,7 @@ def _span(window: int) -> int:
 def _run_hashes(words: list[bytes], window: int) -> np.ndarray:
     if len(words) < window:
         return np.empty(0, np.uint64)
-    return sequence_numbers(numbers_of(words, _WORDS), _span(window))
+    return sequence_numbers(numbers_of(words), _span(window))
 
 
 def minimiser_runs(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -91,7 +91,7 @@ def _minimisers(docs: DataFrame, window: int) -> DataFrame:
             values, counts = np.unique(np.concatenate([np.empty(0, np.int64), *found]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], names=["bucket", "n"])
 
-    return docs.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(in_small_parts(run), "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
 
 
 def _strings(docs: DataFrame, window: int, filter_bits: int) -> DataFrame:
@@ -125,7 +125,7 @@ def _strings(docs: DataFrame, window: int, filter_bits: int) -> DataFrame:
                     for at, count in [(start + i, 1) for i in range(n)] if split else [(start, n)]:
                         content = b" ".join(words[at:at + count + window - 1])
                         if split:
-                            bucket = _WORDS.compute(content) - (1 << 63)
+                            bucket = xxhash.xxh3_64_intdigest(content) - (1 << 63)
                         rows.append((bucket, content, doc, tie, at, count))
                         size += len(content)
                 if size > 1 << 24:
@@ -134,7 +134,7 @@ def _strings(docs: DataFrame, window: int, filter_bits: int) -> DataFrame:
             yield _batch(rows)
 
     return docs.select("doc", "tie", "text").mapInArrow(
-        run, "bucket long, content binary, doc long, tie long, start int, n int")
+        in_small_parts(run), "bucket long, content binary, doc long, tie long, start int, n int")
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -248,7 +248,7 @@ def kept_words(docs: DataFrame, window: int = 20, filter_bits: int = 27, id_col:
 
     return _with_ranges(docs.select(id_col, text_col), window, filter_bits, id_col, text_col).select(
         id_col, text_col, "_ranges").mapInArrow(
-        run, f"`{id_col}` {id_type}, n_words long, n_removed long, kept_sha256 string")
+        in_small_parts(run), f"`{id_col}` {id_type}, n_words long, n_removed long, kept_sha256 string")
 
 
 def cut_text(text: str | None, ranges: list[dict] | None, window: int) -> str | None:

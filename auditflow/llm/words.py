@@ -7,7 +7,10 @@ tab, form feed and carriage return. These are exactly the bytes that
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from auditflow.llm.memo import Memo
@@ -16,13 +19,36 @@ from auditflow.llm.memo import Memo
 _GOLDEN = 0x9E3779B97F4A7C15
 
 
-def word_numbers(seed: int = 0) -> Memo:
-    """64-bit numbers of words, remembered while a worker lives."""
-    return Memo(lambda word: xxhash.xxh3_64_intdigest(word, seed))
+_NUMBERS = Memo(xxhash.xxh3_64_intdigest, 60_000)
+_ROWS = 1000
+
+
+def numbers_of(words: list[bytes]) -> np.ndarray:
+    """64-bit numbers of words, the frequent ones remembered within a task."""
+    return np.fromiter(map(_NUMBERS.__getitem__, words), np.uint64, len(words))
+
+
+def forget_words() -> None:
+    _NUMBERS.forget()
+    pa.default_memory_pool().release_unused()
+
+
+def in_small_parts(run: Callable) -> Callable:
+    """``run`` for ``mapInArrow``, given few rows at a time. Workers live on
+    after their task, so what it remembered is dropped at its end."""
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, _ROWS):
+                yield batch.slice(begin, _ROWS)
 
+    def run_and_forget(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(parts(batches))
+        finally:
+            forget_words()
 
-def numbers_of(words: list[bytes], memo: Memo) -> np.ndarray:
-    return np.fromiter(map(memo.__getitem__, words), np.uint64, len(words))
+    return run_and_forget
 
 
 def mix(values: np.ndarray) -> np.ndarray:
