@@ -108,14 +108,15 @@ def start_dedupe_entries(messages: DataFrame, out_folder: str, checkpoint: str,
     apart its copies arrive: the state holds every insertId seen, and the
     checkpoint keeps it across restarts, so no insertId is emitted twice."""
     decoded = decode_bodies(messages)
-    # Rows without a string insertId share the null key; they are removed
-    # after the de-duplication, which a filter is never pushed below, so the
-    # bodies are parsed once.
+    # Rows without a string insertId are told apart by message, so that they
+    # share no key. They are removed after the de-duplication, which a filter
+    # is never pushed below, so the bodies are parsed once.
     keyed = (decoded.select("message_id", "publish_time",
                             F.when(F.col("status") == V.OK,
                                    top_level_insert_id(F.col("payload"))).alias("insert_id"))
-             .dropDuplicates(["insert_id"])
-             .filter(F.col("insert_id").isNotNull()))
+             .withColumn("loose_id", F.when(F.col("insert_id").isNull(), F.col("message_id")))
+             .dropDuplicates(["insert_id", "loose_id"])
+             .filter(F.col("insert_id").isNotNull()).drop("loose_id"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out_folder, batch_id)
