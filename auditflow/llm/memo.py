@@ -29,7 +29,3 @@ class Memo(dict):
             self.clear()
         self[key] = value
         return value
-
-    def forget(self) -> None:
-        self.clear()
-        self.older = {}

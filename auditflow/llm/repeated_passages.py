@@ -78,7 +78,8 @@ def _minimisers(docs: DataFrame, window: int) -> DataFrame:
     def minimisers(text: str | None) -> np.ndarray:
         hashes = _run_hashes((text or "").encode().split(), window)
         values, starts, sizes = minimiser_runs(hashes, window)
-        if len(np.unique(hashes)) < len(hashes):
+        in_order = np.sort(hashes)
+        if (in_order[1:] == in_order[:-1]).any():
             ends = starts + sizes + window - _span(window)
             within = [(hashes[begin:end].view(np.int64) == value).sum() > 1
                       for value, begin, end in zip(values, starts, ends)]

@@ -13,42 +13,28 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from auditflow.llm.memo import Memo
-
 # Odd 64-bit multipliers that spread each word of a sequence differently.
 _GOLDEN = 0x9E3779B97F4A7C15
-
-
-_NUMBERS = Memo(xxhash.xxh3_64_intdigest, 60_000)
 _ROWS = 1000
-
-
-def numbers_of(words: list[bytes]) -> np.ndarray:
-    """64-bit numbers of words, the frequent ones remembered within a task."""
-    return np.fromiter(map(_NUMBERS.__getitem__, words), np.uint64, len(words))
-
-
-def forget_words() -> None:
-    _NUMBERS.forget()
-    pa.default_memory_pool().release_unused()
+_LONGEST = 4096  # longer words are first replaced by a digest
 
 
 def in_small_parts(run: Callable) -> Callable:
     """``run`` for ``mapInArrow``, given few rows at a time. Workers live on
-    after their task, so what it remembered is dropped at its end."""
+    after their task, so memory it no longer uses is given back at its end."""
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin in range(0, batch.num_rows, _ROWS):
                 yield batch.slice(begin, _ROWS)
 
-    def run_and_forget(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         try:
             yield from run(parts(batches))
         finally:
-            forget_words()
+            pa.default_memory_pool().release_unused()
 
-    return run_and_forget
+    return run_and_release
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -61,6 +47,30 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+_FACTORS = mix(np.arange(1, _LONGEST + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def numbers_of(words: list[bytes]) -> np.ndarray:
+    """64-bit numbers of words: the sum of their bytes, each multiplied by the
+    factor of its place, and of their length, for many words at once."""
+    out = [np.empty(0, np.uint64)]
+    for begin in range(0, len(words), 20_000):
+        part = words[begin:begin + 20_000]
+        sizes = np.fromiter(map(len, part), np.int64, len(part))
+        if sizes.max() > _LONGEST:
+            part = [word if len(word) <= _LONGEST else xxhash.xxh3_128_digest(word) for word in part]
+            sizes = np.fromiter(map(len, part), np.int64, len(part))
+        ends = sizes.cumsum()
+        starts = ends - sizes
+        data = np.frombuffer(b"".join(part), np.uint8)
+        places = np.arange(len(data), dtype=np.int32) - np.repeat(starts.astype(np.int32), sizes)
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.multiply(_FACTORS.take(places), data, out=sums[1:], dtype=np.uint64)
+        np.cumsum(sums, out=sums)
+        out.append(mix(sums[ends] - sums[starts] + sizes.astype(np.uint64)))
+    return np.concatenate(out)
+
+
 def sequence_numbers(words: np.ndarray, length: int) -> np.ndarray:
     """64-bit numbers of every run of ``length`` consecutive words."""
     count = len(words) - length + 1
