@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -110,6 +112,34 @@ def test_scores(docs, texts):
     assert all(row["score"] < 0 for row in rows.values())
 
 
+def test_held_out_scores_beat_word_counts(text_spark):
+    # Made-up texts in two languages of many words built from few syllables.
+    draw = random.Random(5)
+    syllables = {"a": ["ka", "lo", "mi", "tu", "re", "so"], "b": ["zen", "wur", "gif", "pax", "hob", "dyl"]}
+    word = lambda lang: "".join(draw.choices(syllables[lang], k=draw.randint(1, 5)))
+    rows = [(i, " ".join(word(lang) for _ in range(150)), lang) for i in range(200) for lang in [draw.choice("ab")]]
+    docs = text_spark.createDataFrame(rows * 2, "doc_id long, text string, lang string")
+    scored = language_model.score_texts(docs, F.col("doc_id") % 5 == 0).where("held_out").collect()
+    assert len(scored) == 80 and len({tuple(row) for row in scored}) == 40  # repeated rows score alike
+    assert sum(row["score"] for row in scored) > sum(row["base_score"] for row in scored)
+    sizes = {i: len(text) + 1 for i, text, _ in rows}
+    assert all(math.isclose(row["bits_per_byte"] * sizes[row["doc_id"]], -row["score"] / math.log10(2)) for row in scored)
+
+
+def test_chances_of_all_continuations_sum_to_one():
+    fragments = [b"the ", b"then ", b"a ", b"\xff"]
+    counts = np.zeros((2, language_model.CONTEXTS << 16), np.float32)
+    at = language_model.context_slots(fragments, np.zeros(4, np.int64), 16)
+    for bit in (0, 1):
+        np.add.at(counts[bit], at[:, language_model.bits_of(fragments) == bit].ravel(), 5)
+    predictions = np.rint(np.log((counts[1] + 0.4) / (counts[0] + 0.4)) * 12).astype(np.int8)
+    weights = np.full((8, language_model.CONTEXTS), 0.4, np.float32)
+    scorer = language_model.Scorer(predictions, weights, {}, np.zeros((1, language_model.LANGUAGES)))
+    chance = np.exp(scorer._costs([b"the" + bytes([last]) for last in range(256)], 0)).sum()
+    before = np.exp(scorer._costs([b"th" + bytes([last]) for last in range(256)], 0))
+    assert math.isclose(chance, before[ord("e")], rel_tol=1e-4) and before.sum() < 1
+
+
 def test_empty_tables(no_docs):
     assert repeated_passages.kept_words(no_docs).count() == 0
     assert near_duplicates.near_duplicates(no_docs).count() == 0
