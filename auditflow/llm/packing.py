@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from auditflow.llm.vocabulary import fragment_encoder, share_vocabulary
 from auditflow.session import materialize
 
-# Up to so many pieces are placed one by one, best-fit, on the driver's
-# histogram; more are first reduced by whole patterns.
+# The linear program is solved again on what rounding leaves, until at most so
+# many pieces are left to be placed one by one, best-fit.
 SINGLE_PIECES = 50_000
 
 
@@ -142,13 +142,15 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> tuple[np.ndarray
 
     if left[capacity]:
         place({capacity: 1}, int(left[capacity]))
-    while left.sum() > SINGLE_PIECES:
+    remaining = left.sum()
+    while remaining:
         before = sequence
         for pattern, times in solve_patterns(left.astype(float), capacity):
             times = min([times, *(int(left[size]) // copies for size, copies in pattern.items())])
             if times:
                 place(pattern, times)
-        if sequence == before:
+        remaining = left.sum()
+        if sequence == before or remaining <= SINGLE_PIECES:
             break
     open_bins: list[list[int]] = [[] for _ in range(capacity + 1)]
     filled: list[dict[int, int]] = []
