@@ -56,8 +56,8 @@ _VECTOR = {
     "x0": ("ln(1 + 100 * n_symbols / greatest(n_words, 1))", 0.5),
     # Word length; a hundred usual words more steady short texts.
     "x1": ("ln((word_chars + 500) / (n_words + 100))", 0.04),
-    "x2": ("n_repeat_words / greatest(n_words, 1)", 0.25),
-    "x3": ("ln(1 + n_dup_lines)", 1.5),
+    "x2": ("n_repeat_words / greatest(n_words, 1)", 0.07),
+    "x3": ("ln(1 + n_dup_lines)", 0.6),
 }
 _SIZE = len(_VECTOR)
 

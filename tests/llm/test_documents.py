@@ -95,6 +95,24 @@ def test_outliers_are_rejected_and_usual_texts_stay(text_spark):
     assert kept == {i for i in range(100) if i % 10}
 
 
+def test_repeats_and_duplicate_lines_alone_are_rejected(text_spark):
+    # Made-up texts of equal word lengths: of every 50, one repeats nearly half
+    # of its words in a single line, and one repeats a line of two words.
+    def text(i: int) -> str:
+        own = [f"w{i:03}x{n:03}" for n in range(300)]
+        if i % 50 == 1:
+            own[230:] = own[:70]
+        if i % 50 == 2:
+            return " ".join(own) + "\nsame line" * 60
+        return " ".join(own)
+
+    docs = text_spark.createDataFrame([(i, text(i), "en", "web") for i in range(200)] * 2,
+                                      "doc_id long, text string, lang string, source string")
+    rows = quality_rules.assess(docs).collect()
+    assert len(rows) == 400 and not any(row["base_failed"] for row in rows)
+    assert {row["doc_id"] for row in rows if not row["kept"]} == {i for i in range(200) if i % 50 in (1, 2)}
+
+
 def test_scores(docs, texts):
     held_out = F.col("doc_id") % 5 == 0
     tokens = {i: (text or "").encode().lower().split() + [None] for i, text in texts.items()}
