@@ -19,14 +19,14 @@ _ROWS = 1000
 _LONGEST = 4096  # longer words are first replaced by a digest
 
 
-def in_small_parts(run: Callable) -> Callable:
+def in_small_parts(run: Callable, rows: int = _ROWS) -> Callable:
     """``run`` for ``mapInArrow``, given few rows at a time. Workers live on
     after their task, so memory it no longer uses is given back at its end."""
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin in range(0, batch.num_rows, _ROWS):
-                yield batch.slice(begin, _ROWS)
+            for begin in range(0, batch.num_rows, rows):
+                yield batch.slice(begin, rows)
 
     def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         try:
