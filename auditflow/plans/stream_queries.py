@@ -15,6 +15,7 @@ from auditflow.session import run_folder
 from auditflow.sources.messages import read_message_stream
 from auditflow.sources.sinks import read_log
 from auditflow.streaming import jobs as streams
+from auditflow.streaming import sessions
 
 MESSAGES_FILE = "pubsub_messages.parquet"
 
@@ -123,3 +124,11 @@ def severity_by_hour_stream(spark: SparkSession, folder: str) -> DataFrame:
                                        f"{base}/checkpoint")
     q.awaitTermination()
     return streams.read_severity_counts(spark, f"{base}/counts")
+
+
+def caller_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of each caller, at most 30 minutes between two calls."""
+    base = run_folder(spark, "caller_sessions_stream")
+    q = sessions.start_caller_sessions(message_stream(spark, folder), base, f"{base}/checkpoint")
+    q.awaitTermination()
+    return sessions.read_sessions(spark, base)

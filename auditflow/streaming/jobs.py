@@ -36,8 +36,9 @@ def distinct_stream(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["message_id"]).select("message_id", "publish_time", "data")
 
 
-def _start(stream: DataFrame, handle: Callable, checkpoint: str,
-           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+def start_batches(stream: DataFrame, handle: Callable, checkpoint: str,
+                  available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Hand each micro-batch and its number to ``handle``."""
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
@@ -72,7 +73,7 @@ def start_enrich(messages: DataFrame, log_folder: str, quarantine_folder: str, c
         jobs.enrich_backfill(batch, None, log_folder, quarantine_folder, broadcast_limit=None,
                              dimension=refresh() if refresh is not None else dimension)
 
-    return _start(messages, handle, checkpoint, **trigger)
+    return start_batches(messages, handle, checkpoint, **trigger)
 
 
 def start_ingest(messages: DataFrame, schema: TableSchema, table_folder: str,
@@ -84,7 +85,7 @@ def start_ingest(messages: DataFrame, schema: TableSchema, table_folder: str,
     def handle(batch: DataFrame, _batch_id: int) -> None:
         jobs.ingest_backfill(batch, schema, table_folder, quarantine_folder)
 
-    return _start(messages, handle, checkpoint, **trigger)
+    return start_batches(messages, handle, checkpoint, **trigger)
 
 
 def start_recover(messages: DataFrame, declared: TableSchema, table_folder: str,
@@ -99,7 +100,7 @@ def start_recover(messages: DataFrame, declared: TableSchema, table_folder: str,
     def handle(batch: DataFrame, _batch_id: int) -> None:
         load_in_windows(batch, declared, table_folder, quarantine_folder, report_folder, minutes)
 
-    return _start(messages, handle, checkpoint, **trigger)
+    return start_batches(messages, handle, checkpoint, **trigger)
 
 
 def start_dedupe_entries(messages: DataFrame, out_folder: str, checkpoint: str,
@@ -121,7 +122,7 @@ def start_dedupe_entries(messages: DataFrame, out_folder: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out_folder, batch_id)
 
-    return _start(keyed, handle, checkpoint, **trigger)
+    return start_batches(keyed, handle, checkpoint, **trigger)
 
 
 def start_severity_by_hour(messages: DataFrame, out_folder: str, checkpoint: str, **trigger) -> StreamingQuery:
@@ -146,7 +147,7 @@ def start_severity_by_hour(messages: DataFrame, out_folder: str, checkpoint: str
                   .filter(F.col("status") == V.OK).drop("status"))
         write_batch(counts, out_folder, batch_id)
 
-    return _start(distinct, handle, checkpoint, **trigger)
+    return start_batches(distinct, handle, checkpoint, **trigger)
 
 
 def read_severity_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,5 +156,5 @@ def read_severity_counts(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.sum("entries").alias("entries")))
 
 
-__all__ = ["distinct_stream", "snapshot_dimension", "start_enrich", "start_ingest",
+__all__ = ["distinct_stream", "start_batches", "snapshot_dimension", "start_enrich", "start_ingest",
            "start_recover", "start_dedupe_entries", "start_severity_by_hour", "read_severity_counts"]
