@@ -21,9 +21,11 @@ MESSAGES_FILE = "pubsub_messages.parquet"
 
 
 def message_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The message table of ``folder`` read as a stream."""
+    """The message table of ``folder``, a file or a folder of files, read as a
+    stream."""
     tables.messages(spark, folder)  # applies the job settings
-    return read_message_stream(spark, folder, MESSAGES_FILE)
+    # Only a pattern may stand for either; a plain path must be a folder.
+    return read_message_stream(spark, f"{folder.rstrip('/')}/{{{MESSAGES_FILE}}}")
 
 
 def log_labels(spark: SparkSession, log_folder: str) -> DataFrame:
