@@ -11,6 +11,7 @@ from auditflow.plans import tables
 # Each job with the columns that its input fixes.
 JOBS = [
     (S.caller_sessions_stream, ["principal_email", "session_start", "session_end", "calls", "projects"]),
+    (S.dedupe_entries_stream, ["insert_id", "copies"]),
 ]
 
 
