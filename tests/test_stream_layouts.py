@@ -12,6 +12,7 @@ from auditflow.plans import tables
 JOBS = [
     (S.caller_sessions_stream, ["principal_email", "session_start", "session_end", "calls", "projects"]),
     (S.dedupe_entries_stream, ["insert_id", "copies"]),
+    (S.enrich_with_refresh_stream, ["message_id", "log_name", "label_key", "label_value"]),
 ]
 
 
