@@ -13,6 +13,7 @@ JOBS = [
     (S.caller_sessions_stream, ["principal_email", "session_start", "session_end", "calls", "projects"]),
     (S.dedupe_entries_stream, ["insert_id", "copies"]),
     (S.enrich_with_refresh_stream, ["message_id", "log_name", "label_key", "label_value"]),
+    (S.enrich_logs_stream, ["message_id", "log_name", "label_key", "label_value"]),
 ]
 
 
