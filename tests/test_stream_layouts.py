@@ -14,6 +14,7 @@ JOBS = [
     (S.dedupe_entries_stream, ["insert_id", "copies"]),
     (S.enrich_with_refresh_stream, ["message_id", "log_name", "label_key", "label_value"]),
     (S.enrich_logs_stream, ["message_id", "log_name", "label_key", "label_value"]),
+    (S.ingest_logs_stream, ["message_id", "destination", "reason"]),
 ]
 
 
