@@ -16,6 +16,7 @@ JOBS = [
     (S.enrich_logs_stream, ["message_id", "log_name", "label_key", "label_value"]),
     (S.ingest_logs_stream, ["message_id", "destination", "reason"]),
     (S.severity_by_hour_stream, ["window_start", "project_id", "severity", "entries"]),
+    (S.recover_rejected_stream, ["message_id", "destination", "reason"]),
 ]
 
 
