@@ -1,12 +1,14 @@
 """Log analytics over decoded entries: principals, top projects, entry lag.
 
-Estimates use Spark's mergeable sketches (HyperLogLog++ and the
+Estimates use Spark's mergeable sketches (HyperLogLog and the
 Greenwald-Khanna quantile summary), which aggregate partially on every
 partition, so a hot project never needs its rows in one place.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,9 +41,17 @@ def _entry_time(payload):
 
 def approx_distinct_principals(spark: SparkSession, folder: str,
                                relative_sd: float = 0.01) -> DataFrame:
+    """Callers per project and day, with a relative standard deviation of at
+    most ``relative_sd``.
+
+    The sketches grow with the callers they have seen, and a task with many
+    groups sorts them instead of keeping a sketch for each in memory.
+    """
     rows = entries(spark, folder, principal=_principal)
-    return (rows.groupBy("project_id", "day")
-            .agg(F.approx_count_distinct("principal", relative_sd).alias("principals_est")))
+    registers = min(max(4, math.ceil(2 * math.log2(1.106 / relative_sd))), 21)  # as a power of two
+    # Sketches pass over empty strings, so every caller gets a prefix.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), "principal"), registers)
+    return rows.groupBy("project_id", "day").agg(F.hll_sketch_estimate(sketch).alias("principals_est"))
 
 
 def approx_top_projects(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:

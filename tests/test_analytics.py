@@ -168,3 +168,9 @@ def test_denied_access_counts_all_checks(spark, small):
 
     total = C.denied_access_by_project(spark, small).agg(F.sum("checks")).first()[0]
     assert total == C.conformed_authorizations(spark, small).count()
+
+
+def test_distinct_principals_keep_few_sketches_in_memory(spark, small):
+    # Object aggregates sort their input once a task meets many groups.
+    plan = A.approx_distinct_principals(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan
