@@ -158,6 +158,35 @@ def test_chances_of_all_continuations_sum_to_one():
     assert math.isclose(chance, before[ord("e")], rel_tol=1e-4) and before.sum() < 1
 
 
+def test_weights_are_fitted_on_every_fragment(text_spark):
+    # 40,000 made-up fragments, seen once to three times in one of two languages.
+    names = [b"%x " % (i * 7919) for i in range(40_000)]
+    languages, times = np.arange(len(names)) % 2, np.arange(len(names)) % 3 + 1
+    rows = [(bytearray(name), [int(n) if at == lang else 0 for at in range(language_model.LANGUAGES)])
+            for name, lang, n in zip(names, languages, times)]
+    fragments = text_spark.createDataFrame(rows, "fragment binary, n array<long>").repartition(3)
+    counts = np.zeros((2, language_model.CONTEXTS << 16), np.float32)
+    at, came = language_model.context_slots(names, languages, 16), language_model.bits_of(names)
+    each = np.tile(np.repeat(times, [len(name) for name in names]), (8, 1))
+    for bit in (0, 1):
+        for slots in at:
+            np.add.at(counts[bit], slots[came == bit], each[came == bit])
+    found = language_model.group_bits(fragments, counts, 16).toPandas()
+    assert found["n"].sum() == each.sum()
+    assert found.loc[found["came"] == 1, "n"].sum() == (each * came).sum()
+    # The groups lead to about the weights that all single bits lead to.
+    inputs = np.log((counts[1][at] - came + 0.4) / (counts[0][at] - (1 - came) + 0.4)).reshape(language_model.CONTEXTS, -1)
+    exact = language_model.fit_weights(inputs.astype(np.float64), came.ravel(), each.ravel().astype(np.float64))
+    own = language_model.fit_weights(found[["x0", "x1", "x2", "x3"]].to_numpy().T, found["came"].to_numpy(), found["n"].to_numpy())
+
+    def lost(weights):
+        gates = np.minimum(np.abs(inputs[-1]), 7).astype(int)
+        logits = (weights[gates].T * inputs).sum(0)
+        return (each.ravel() * np.logaddexp(0, np.where(came.ravel() == 1, -logits, logits))).sum()
+
+    assert lost(own) < 1.002 * lost(exact) < lost(np.full((8, language_model.CONTEXTS), 0.25))
+
+
 def test_empty_tables(no_docs):
     assert repeated_passages.kept_words(no_docs).count() == 0
     assert near_duplicates.near_duplicates(no_docs).count() == 0
