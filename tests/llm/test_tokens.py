@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import zlib
 from array import array
 
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 from auditflow.llm import fragments, packing, records, token_counts
 from auditflow.llm.checksums import crc32c
+from auditflow.llm.vocabulary import FragmentEncoder, vocabulary_text
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 
@@ -63,6 +65,21 @@ def test_record_files_hold_all_ids_in_order(docs, ids):
         start += len(expected)
 
 
+def test_new_words_of_many_texts_are_merged_together(monkeypatch):
+    # Made-up texts of odd parts: spaces in rows, contractions, cut words, long runs.
+    draw, tokenizer = random.Random(5), load(BYTES)
+    parts = [" ", " ", " ", "  ", "\n", "\n    ", "\t", "'s", "'ll", "'", "the", "Wörter", "naïve", "12", "3", "***", ".", ",",
+             "\xa0", "中", "\x1c", "é", "=" * 70, "ab" * 50, "<|endoftext|>", "\x00"]
+    texts = ["".join(draw.choices(parts[:draw.choice([18, 24, 26])], k=draw.randint(0, 30))) for _ in range(3000)]
+    encoder = FragmentEncoder(vocabulary_text(BYTES))
+    expected = [packed(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert list(encoder.encode_all(texts)) == expected
+    words = ["a " + " ".join("".join(draw.choices("etaoinsh", k=9)) for _ in range(50)) for _ in range(20)]
+    expected = [packed(tokenizer.encode(text, add_special_tokens=False).ids) for text in words]
+    monkeypatch.setattr(encoder, "_piece", None)  # merges one word at a time
+    assert list(encoder.encode_all(words)) == expected
+
+
 def test_known_checksum():
     assert crc32c([b"123456789", b"", b"a"]).tolist() == [0xE3069283, 0, 0xC1D04330]
 
