@@ -158,6 +158,16 @@ def test_chances_of_all_continuations_sum_to_one():
     assert math.isclose(chance, before[ord("e")], rel_tol=1e-4) and before.sum() < 1
 
 
+def test_equal_beginnings_are_predicted_once():
+    draw = random.Random(7)  # made-up fragments that often begin alike, some longer than what is compared
+    fragments = sorted({"".join(draw.choices(["the", "re", "a"], k=draw.randint(1, 9))).encode() for _ in range(500)})
+    ends = [fragment[:end] for fragment in fragments for end in range(1, len(fragment) + 1)]
+    chosen, which = language_model.distinct_beginnings(fragments)
+    assert [ends[at] for at in chosen[which]] == ends
+    short = [ends[at] for at in chosen if len(ends[at]) <= 16]
+    assert len(short) == len(set(short)) < len(ends) / 2
+
+
 def test_weights_are_fitted_on_every_fragment(text_spark):
     # 40,000 made-up fragments, seen once to three times in one of two languages.
     names = [b"%x " % (i * 7919) for i in range(40_000)]
